@@ -202,3 +202,83 @@ def single_year_report(spark: SparkSession, landing_dir: str, year: int = 2024)
 
 def yearly_period_extremes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.yearly_period_extremes(_enriched(spark, landing_dir))
+
+
+# --- further analyses ----------------------------------------------------------------------
+
+
+def approx_co2_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.approx_co2_quantiles(_enriched(spark, landing_dir))
+
+
+def approx_distinct_routes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.approx_distinct_routes(_landing(spark, landing_dir).clean())
+
+
+def monthly_co2_series(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.monthly_co2_series(_enriched(spark, landing_dir))
+
+
+def yearly_emissions_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.yearly_emissions_summary(_enriched(spark, landing_dir))
+
+
+def hour_weekday_matrix(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.hour_weekday_matrix(_enriched(spark, landing_dir))
+
+
+def co2_by_pickup_zone(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.co2_by_pickup_zone(_enriched(spark, landing_dir))
+
+
+def top_routes_by_co2(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.top_routes_by_co2(_enriched(spark, landing_dir))
+
+
+def fleet_share_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.fleet_share_by_month(_enriched(spark, landing_dir))
+
+
+def speed_profile_by_hour(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.speed_profile_by_hour(_enriched(spark, landing_dir))
+
+
+def daily_co2_with_rolling_week(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.daily_co2_with_rolling_week(_enriched(spark, landing_dir))
+
+
+def month_over_month_change(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.month_over_month_change(_enriched(spark, landing_dir))
+
+
+def trip_co2_histogram(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.trip_co2_histogram(_enriched(spark, landing_dir))
+
+
+# --- audits --------------------------------------------------------------------------------
+
+
+def duplicate_trip_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audit.duplicate_trip_summary(_landing(spark, landing_dir).raw())
+
+
+def out_of_period_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audit.out_of_period_trips(_landing(spark, landing_dir).raw())
+
+
+def month_coverage(spark: SparkSession, landing_dir: str, first_year: int = 2015, last_year: int = 2024) -> DataFrame:
+    land = _landing(spark, landing_dir, first_year=first_year, last_year=last_year)
+    return audit.month_coverage(land.raw(), land.listing(), None, first_year, last_year)
+
+
+def unexpected_source_objects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audit.unexpected_source_objects(_landing(spark, landing_dir).listing())
+
+
+def load_run_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return audit.load_run_summary(_landing(spark, landing_dir).load_log())
+
+
+def failed_files_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = _landing(spark, landing_dir)
+    return audit.failed_files_report(land.load_log(), land.listing())
