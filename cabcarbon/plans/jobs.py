@@ -282,3 +282,13 @@ def load_run_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 def failed_files_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = _landing(spark, landing_dir)
     return audit.failed_files_report(land.load_log(), land.listing())
+
+
+# --- whole run -----------------------------------------------------------------------------
+
+
+def run_all_stages(spark: SparkSession, landing_dir: str, out_root: str | None = None) -> DataFrame:
+    """Files and factor list through raw, clean and enriched tables to the six reports."""
+    from cabcarbon.plans.pipeline import run_all_stages as run
+
+    return run(spark, landing_dir, out_root or new_work_dir(spark, "run_all_stages"))

@@ -31,7 +31,10 @@ from cabcarbon.fleets import (
     source_column_types,
 )
 
-FILE_NAME_PATTERN = r"([a-z]+)_tripdata_(\d{4})-(\d{2})\.parquet$"
+# Monthly file name at the end of a path; a month that Spark wrote as a
+# folder of part files (``yellow_tripdata_2019-07.parquet/part-0.parquet``)
+# is named by its folder.
+FILE_NAME_PATTERN = r"([a-z]+)_tripdata_(\d{4})-(\d{2})\.parquet(?:/[^/]+)?$"
 
 
 class MissingMonthError(RuntimeError):
@@ -247,7 +250,7 @@ def read_monthly_files(
     for sig, group_paths in groups.items():
         schema = schemas[sig]
         scan = spark.read.schema(schema).parquet(*group_paths)
-        name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+        name = F.col("_metadata.file_path")
         parts.append(
             scan.select(
                 *canonical_projection(scan, f),
@@ -261,6 +264,35 @@ def read_monthly_files(
     return out
 
 
+class RecordTableSource:
+    """Trip records kept in one record table per fleet (``{fleet: path}``)."""
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str]):
+        self.spark = spark
+        self.paths = {resolve_fleet(k).name: v for k, v in paths.items()}
+
+    def read_files(self, fleet: str | Fleet, file_names: list[str]) -> DataFrame:
+        f = resolve_fleet(fleet)
+        return read_trip_records_for_files(self.spark, self.paths[f.name], f, file_names)
+
+
+class MonthlyFileSource:
+    """Trip records kept as monthly Parquet files under one root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def read_files(self, fleet: str | Fleet, file_names: list[str]) -> DataFrame:
+        f = resolve_fleet(fleet)
+        months = []
+        for n in file_names:
+            if n.startswith(f.file_prefix):
+                y, m = n[len(f.file_prefix):].split(".")[0].split("-")
+                months.append((int(y), int(m)))
+        return read_monthly_files(self.spark, self.root, f, allow_gaps=True, months=months)
+
+
 def union_fleets(frames: list[DataFrame]) -> DataFrame:
     """Stack raw frames of several fleets by column name; repeats stay."""
     out = frames[0]
