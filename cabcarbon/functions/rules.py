@@ -1,9 +1,11 @@
 """Cleaning rules as column predicates.
 
 A raw trip is kept when it has riders, a plausible distance and a plausible
-duration.  Each rule is a boolean ``Column`` that is never NULL, so that
-``~rule`` selects exactly the rows that fail it.  Spark orders NaN above every
-number, so NaN passengers pass and NaN distances fail, as they should.
+duration.  Each rule is a plain comparison, NULL when its input is NULL, so
+that ``where`` drops such rows and Catalyst pushes the comparisons down to
+the Parquet scan.  :func:`failed` turns a rule into a never-NULL test for
+the rows that fail it.  Spark orders NaN above every number, so NaN
+passengers pass and NaN distances fail, as they should.
 """
 
 from __future__ import annotations
@@ -37,12 +39,12 @@ SECONDS_RULES = CleaningRules(max_seconds=86400.0)
 
 
 def passengers_ok(rules: CleaningRules = DEFAULT_RULES) -> Column:
-    return F.coalesce(F.col("passenger_count") > F.lit(rules.min_passengers_exclusive), F.lit(False))
+    return F.col("passenger_count") > F.lit(rules.min_passengers_exclusive)
 
 
 def distance_ok(rules: CleaningRules = DEFAULT_RULES) -> Column:
     d = F.col("trip_distance")
-    return F.coalesce((d > F.lit(rules.min_distance_exclusive)) & (d <= F.lit(rules.max_distance)), F.lit(False))
+    return (d > F.lit(rules.min_distance_exclusive)) & (d <= F.lit(rules.max_distance))
 
 
 def duration_ok(rules: CleaningRules = DEFAULT_RULES) -> Column:
@@ -50,23 +52,25 @@ def duration_ok(rules: CleaningRules = DEFAULT_RULES) -> Column:
         within = duration_seconds() <= F.lit(float(rules.max_seconds))
     else:
         within = hour_boundaries() <= F.lit(rules.max_hour_boundaries)
-    return F.coalesce(
-        F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull() & within,
-        F.lit(False),
-    )
+    return F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull() & within
+
+
+def failed(rule: Column) -> Column:
+    """True exactly when a row does not pass ``rule`` (a NULL outcome fails)."""
+    return ~F.coalesce(rule, F.lit(False))
 
 
 def is_valid(rules: CleaningRules = DEFAULT_RULES) -> Column:
-    """True when a raw trip passes every rule."""
+    """True when a raw trip passes every rule; NULL or false otherwise."""
     return passengers_ok(rules) & distance_ok(rules) & duration_ok(rules)
 
 
 def first_failed_rule(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """Name of the first rule a raw trip fails, in rule order; NULL when valid."""
     return (
-        F.when(~passengers_ok(rules), F.lit("passengers"))
-        .when(~distance_ok(rules), F.lit("distance"))
-        .when(~duration_ok(rules), F.lit("duration"))
+        F.when(failed(passengers_ok(rules)), F.lit("passengers"))
+        .when(failed(distance_ok(rules)), F.lit("distance"))
+        .when(failed(duration_ok(rules)), F.lit("duration"))
     )
 
 

@@ -140,7 +140,8 @@ def layer_row_counts(raw: DataFrame, lookup: DataFrame, rules: CleaningRules = D
     number of valid distinct trips.  Returns ``(table_name, cab_type, row_count)``.
     """
     spark = raw.sparkSession
-    per_trip = raw.groupBy(*TRIP_KEY, is_valid(rules).alias("_valid")).agg(F.count(F.lit(1)).alias("_n"))
+    valid = F.coalesce(is_valid(rules), F.lit(False))
+    per_trip = raw.groupBy(*TRIP_KEY, valid.alias("_valid")).agg(F.count(F.lit(1)).alias("_n"))
     per_fleet = per_trip.groupBy("cab_type").agg(
         F.sum("_n").alias("raw"), F.count_if(F.col("_valid")).alias("clean")
     )
