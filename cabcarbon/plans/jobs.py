@@ -191,8 +191,8 @@ def emissions_report(spark: SparkSession, landing_dir: str, chart_path: str | No
     enriched = _enriched(spark, landing_dir)
     for name, measure in reports.REPORT_MEASURES.items():
         log.info("report %s holds %s", name, measure)
-    if chart_path is not None:
-        replace_table(reports.monthly_series_pivot(enriched), chart_path, name="monthly_co2_chart")
+    chart_path = chart_path or new_work_dir(spark, "monthly_co2_chart")
+    replace_table(reports.monthly_series_pivot(enriched), chart_path, name="monthly_co2_chart")
     return reports.emissions_report(enriched)
 
 
