@@ -189,6 +189,18 @@ def emissions_report(enriched: DataFrame, fleets=None) -> DataFrame:
     return long.join(every_fleet, ["report", "cab_type"], "full_outer").select("report", "cab_type", "bucket", "value")
 
 
+def chart_from_report(report: DataFrame, fleets=None) -> DataFrame:
+    """The monthly chart table (month, one total column per fleet) from a long report's totals."""
+    fs = resolve_fleets(fleets)
+    totals = report.where(F.col("report") == "monthly_totals")
+    wide = totals.groupBy(F.col("bucket").alias("month_of_year")).pivot("cab_type", [f.cab_type for f in fs]).agg(
+        F.first("value")
+    )
+    return wide.select("month_of_year", *[F.col(f.cab_type).alias(f"{f.name}_co2") for f in fs]).orderBy(
+        "month_of_year"
+    )
+
+
 def pickup_year_filter(year: int, column: str = "pickup_ts") -> Column:
     """Trips picked up in calendar ``year``, as a range that reaches the Parquet scan."""
     return (F.col(column) >= F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")) & (

@@ -191,9 +191,12 @@ def emissions_report(spark: SparkSession, landing_dir: str, chart_path: str | No
     enriched = _enriched(spark, landing_dir)
     for name, measure in reports.REPORT_MEASURES.items():
         log.info("report %s holds %s", name, measure)
-    chart_path = chart_path or new_work_dir(spark, "monthly_co2_chart")
-    replace_table(reports.monthly_series_pivot(enriched), chart_path, name="monthly_co2_chart")
-    return reports.emissions_report(enriched)
+    work = new_work_dir(spark, "emissions_report")
+    replace_table(reports.emissions_report(enriched), f"{work}/report", name="emissions_report")
+    stored = spark.read.parquet(f"{work}/report").select("report", "cab_type", "bucket", "value")
+    chart = reports.chart_from_report(stored)
+    replace_table(chart, chart_path or f"{work}/monthly_co2_chart", name="monthly_co2_chart")
+    return stored
 
 
 def single_year_report(spark: SparkSession, landing_dir: str, year: int = 2024) -> DataFrame:
