@@ -200,6 +200,52 @@ def trip_co2_histogram(enriched: DataFrame, bin_kg: float = 0.5) -> DataFrame:
     )
 
 
+def duration_profile(raw: DataFrame, bin_minutes: int = 5) -> DataFrame:
+    """Raw trips per fleet by elapsed duration, to see what the duration rule removes.
+
+    Durations fall in ``bin_minutes`` bins from zero up to one day;
+    ``missing`` (a NULL timestamp), ``negative``, ``zero`` and
+    ``over_one_day`` are bins of their own.  ``share`` is the bin's fraction
+    of the fleet's raw rows.
+    """
+    from cabcarbon.functions.trip_columns import duration_seconds
+
+    s = duration_seconds()
+    width = F.lit(bin_minutes * 60)
+    start = (F.floor((s - F.lit(1e-9)) / width) * F.lit(bin_minutes)).cast("bigint")
+    label = (
+        F.when(s.isNull(), F.lit("missing"))
+        .when(s < 0, F.lit("negative"))
+        .when(s == 0, F.lit("zero"))
+        .when(s > 86400, F.lit("over_one_day"))
+        .otherwise(F.format_string("%d-%d min", start, start + F.lit(bin_minutes)))
+    )
+    first = F.when(s.isNotNull() & (s > 0) & (s <= 86400), start)
+    counts = raw.groupBy("cab_type", label.alias("duration_bin"), first.alias("bin_start_min")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    fleet_total = F.sum("trips").over(Window.partitionBy("cab_type"))
+    return counts.withColumn("share", F.col("trips") / fleet_total)
+
+
+def co2_per_passenger_mile(enriched: DataFrame) -> DataFrame:
+    """CO2 per passenger-mile per fleet and pickup year, over trips with a CO2 value.
+
+    ``passenger_miles`` sums riders x miles; ``co2_per_passenger_mile`` is
+    the year's total CO2 over it.
+    """
+    with_co2 = enriched.where(F.col("trip_co2_kgs").isNotNull())
+    return (
+        with_co2.groupBy("cab_type", calendar_year("pickup_ts").alias("pickup_year"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("trip_co2_kgs").alias("total_co2"),
+            F.sum(F.col("passenger_count") * F.col("trip_distance")).alias("passenger_miles"),
+        )
+        .withColumn("co2_per_passenger_mile", F.col("total_co2") / F.col("passenger_miles"))
+    )
+
+
 # --- reference SQL (DuckDB) over `enriched_trips` / `clean_trips` -----------------------------
 
 MONTHLY_CO2_SERIES_SQL = """
@@ -281,3 +327,26 @@ TRIP_CO2_HISTOGRAM_SQL = """
 SELECT cab_type, floor(trip_co2_kgs / 0.5) * 0.5 AS bin_start, CAST(count(*) AS BIGINT) AS trips
 FROM enriched_trips WHERE trip_co2_kgs IS NOT NULL GROUP BY ALL
 """
+
+# Over `raw_trips`; bins of 5 minutes.
+DURATION_PROFILE_SQL = """
+WITH d AS (SELECT cab_type, (epoch_us(dropoff_ts) - epoch_us(pickup_ts)) / 1e6 AS s FROM raw_trips),
+b AS (
+  SELECT cab_type,
+         CASE WHEN s IS NULL THEN 'missing' WHEN s < 0 THEN 'negative' WHEN s = 0 THEN 'zero'
+              WHEN s > 86400 THEN 'over_one_day'
+              ELSE printf('%d-%d min', CAST(floor((s - 1e-9) / 300) * 5 AS BIGINT),
+                                       CAST(floor((s - 1e-9) / 300) * 5 AS BIGINT) + 5) END AS duration_bin,
+         CASE WHEN s > 0 AND s <= 86400 THEN CAST(floor((s - 1e-9) / 300) * 5 AS BIGINT) END AS bin_start_min
+  FROM d)
+SELECT cab_type, duration_bin, bin_start_min, CAST(count(*) AS BIGINT) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY cab_type) AS share
+FROM b GROUP BY cab_type, duration_bin, bin_start_min
+"""
+
+CO2_PER_PASSENGER_MILE_SQL = """
+SELECT cab_type, CAST(year(pickup_ts) AS INTEGER) AS pickup_year, CAST(count(*) AS BIGINT) AS trips,
+       sum(trip_co2_kgs) AS total_co2, sum(passenger_count * trip_distance) AS passenger_miles,
+       sum(trip_co2_kgs) / sum(passenger_count * trip_distance) AS co2_per_passenger_mile
+FROM enriched_trips WHERE trip_co2_kgs IS NOT NULL GROUP BY ALL
+"""

@@ -258,6 +258,14 @@ def trip_co2_histogram(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.trip_co2_histogram(_enriched(spark, landing_dir))
 
 
+def duration_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.duration_profile(_landing(spark, landing_dir).raw())
+
+
+def co2_per_passenger_mile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.co2_per_passenger_mile(_enriched(spark, landing_dir))
+
+
 # --- audits --------------------------------------------------------------------------------
 
 

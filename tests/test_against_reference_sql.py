@@ -39,6 +39,8 @@ LAYERED = {
     "daily_co2_with_rolling_week": (jobs.daily_co2_with_rolling_week, analytics.DAILY_CO2_WITH_ROLLING_WEEK_SQL),
     "month_over_month_change": (jobs.month_over_month_change, analytics.MONTH_OVER_MONTH_CHANGE_SQL),
     "trip_co2_histogram": (jobs.trip_co2_histogram, analytics.TRIP_CO2_HISTOGRAM_SQL),
+    "duration_profile": (jobs.duration_profile, analytics.DURATION_PROFILE_SQL),
+    "co2_per_passenger_mile": (jobs.co2_per_passenger_mile, analytics.CO2_PER_PASSENGER_MILE_SQL),
     "duplicate_trip_summary": (jobs.duplicate_trip_summary, audit.DUPLICATE_TRIP_SUMMARY_SQL),
     "out_of_period_trips": (jobs.out_of_period_trips, audit.OUT_OF_PERIOD_TRIPS_SQL),
     "month_coverage": (jobs.month_coverage, audit.MONTH_COVERAGE_SQL),
