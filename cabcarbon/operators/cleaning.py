@@ -239,3 +239,18 @@ FROM (VALUES ('YELLOW'), ('GREEN')) f(cab_type) LEFT JOIN clean_trips c USING (c
 UNION ALL
 SELECT 'vehicle_emissions', CAST(NULL AS VARCHAR), CAST(count(*) AS BIGINT) FROM vehicle_emissions
 """
+
+# Rejected rows with the duplicate copy kept in each trip's earliest file,
+# the choice quarantine_rejected_trips makes.
+_KEY = "cab_type, pickup_ts, dropoff_ts, passenger_count, trip_distance, fare_amount, total_amount, " \
+       "pu_location_id, do_location_id"
+QUARANTINE_REJECTED_TRIPS_SQL = f"""
+WITH tagged AS (SELECT *, {REJECT_REASON_SQL} AS reason FROM raw_trips),
+per_file AS (SELECT {_KEY}, source_year, source_month, count(*) AS n FROM tagged WHERE reason IS NULL
+             GROUP BY {_KEY}, source_year, source_month),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY source_year, source_month) AS rn FROM per_file),
+expanded AS (SELECT *, unnest(range(CAST(n - CASE WHEN rn = 1 THEN 1 ELSE 0 END AS BIGINT))) AS i FROM ranked)
+SELECT {_KEY}, source_year, source_month, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT {_KEY}, source_year, source_month, 'duplicate' FROM expanded
+"""

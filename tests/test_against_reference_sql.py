@@ -14,6 +14,7 @@ LAYERED = {
     "clean_trips_seconds_rule": (jobs.clean_trips_seconds_rule, cleaning.CLEAN_TRIPS_SECONDS_RULE_SQL),
     "quality_violations": (jobs.quality_violations, cleaning.QUALITY_VIOLATIONS_SQL),
     "rejected_rows_by_rule": (jobs.rejected_rows_by_rule, cleaning.REJECTED_ROWS_BY_RULE_SQL),
+    "quarantine_rejected_trips": (jobs.quarantine_rejected_trips, cleaning.QUARANTINE_REJECTED_TRIPS_SQL),
     "retention_by_month": (jobs.retention_by_month, cleaning.RETENTION_BY_MONTH_SQL),
     "table_row_counts": (jobs.table_row_counts, cleaning.TABLE_ROW_COUNTS_SQL),
     "enrich_trips": (jobs.enrich_trips, "SELECT * FROM enriched_trips"),
