@@ -246,7 +246,7 @@ def co2_per_passenger_mile(enriched: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) over `enriched_trips` / `clean_trips` -----------------------------
+# --- check SQL (DuckDB) over `enriched_trips` / `clean_trips` -----------------------------
 
 MONTHLY_CO2_SERIES_SQL = """
 SELECT cab_type, CAST(year(pickup_ts) AS INTEGER) AS pickup_year, CAST(month(pickup_ts) AS INTEGER) AS pickup_month,

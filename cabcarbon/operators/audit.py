@@ -167,7 +167,7 @@ def failed_files_report(log: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- check SQL (DuckDB) -------------------------------------------------------------------
 
 DUPLICATE_TRIP_SUMMARY_SQL = """
 WITH per_file AS (

@@ -155,7 +155,7 @@ def layer_row_counts(raw: DataFrame, lookup: DataFrame, rules: CleaningRules = D
     return trips.unionByName(factors)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- check SQL (DuckDB) -------------------------------------------------------------------
 
 # Clean trips from a `raw_trips` relation.
 CLEAN_TRIPS_SQL = """

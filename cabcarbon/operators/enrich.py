@@ -126,7 +126,7 @@ def check_emission_factors(lookup: DataFrame, fleets=None) -> DataFrame:
     return out.select("cab_type", "exact_rows", "near_rows", factor.alias("co2_grams_per_mile"), status.alias("status"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- check SQL (DuckDB) -------------------------------------------------------------------
 
 # Enriched trips from `clean_trips` and `vehicle_emissions`.
 ENRICHED_TRIPS_SQL = """

@@ -213,7 +213,7 @@ def single_year_report(enriched: DataFrame, year: int = 2024, fleets=None) -> Da
     return emissions_report(enriched.where(pickup_year_filter(year)), fleets)
 
 
-# --- reference SQL (DuckDB) over `enriched_trips` ---------------------------------------------
+# --- check SQL (DuckDB) over `enriched_trips` ---------------------------------------------
 
 LARGEST_TRIP_SQL = """
 SELECT f.cab_type, max(e.trip_co2_kgs) AS max_co2

@@ -69,7 +69,7 @@ class Landing:
 
 
 def with_trip_layers(sql: str) -> str:
-    """Prefix reference SQL (DuckDB) with the raw, clean and enriched layers over the landing tables.
+    """Prefix check SQL (DuckDB) with the raw, clean and enriched layers over the landing tables.
 
     The result runs on DuckDB with the landing tables registered as views
     under their names; tests use it to check the Spark jobs.

@@ -301,7 +301,7 @@ def union_fleets(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) for the raw layer over the two record tables named
+# Check SQL (DuckDB) for the raw layer over the two record tables named
 # yellow_trips and green_trips; used by tests to check the readers.
 RAW_TRIPS_SQL = r"""
 SELECT 'YELLOW' AS cab_type,

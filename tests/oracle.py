@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the landing tables."""
+"""Compare a Spark result with DuckDB check SQL over the landing tables."""
 
 import datetime
 import math

@@ -1,4 +1,4 @@
-"""Each job over the sf0.001 landing tables equals its DuckDB reference SQL."""
+"""Each job over the sf0.001 landing tables equals its DuckDB check SQL."""
 
 import pytest
 
