@@ -68,7 +68,7 @@ def landing(request):
 
 
 @pytest.mark.parametrize("name", sorted(LAYERED) + sorted(PLAIN))
-def test_job_equals_reference_sql(spark, landing, name):
+def test_job_equals_check_sql(spark, landing, name):
     folder, con = landing
     job, sql = LAYERED.get(name) or PLAIN[name]
     if name in LAYERED:
