@@ -39,3 +39,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/cabcarbon/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def configure_for_scale(
+    spark: SparkSession,
+    input_bytes: int,
+    target_partition_bytes: int = 256 * 1024 * 1024,
+    max_split_bytes: int = 256 * 1024 * 1024,
+) -> dict[str, str]:
+    """Size shuffles and scan splits for an input of ``input_bytes`` and turn on adaptive execution.
+
+    The shuffle partition count is the input size over the target partition
+    size, so that deduplication (the one shuffle of trip-level rows) keeps
+    each reduce task near ``target_partition_bytes``; adaptive execution then
+    coalesces the small shuffles of the reports and splits skewed partitions.
+    Returns the settings applied.
+    """
+    partitions = max(200, -(-int(input_bytes) // int(target_partition_bytes)))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

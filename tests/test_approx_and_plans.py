@@ -119,3 +119,16 @@ def test_cleaning_is_idempotent(spark, land):
     once = land.clean()
     again = clean_trips(once.withColumn("source_year", once.pickup_ts.cast("date")).withColumn("source_month", once.pickup_ts.cast("date")))
     assert once.count() == again.count()
+
+
+def test_configure_for_scale_sizes_shuffles(spark):
+    from cabcarbon.session import configure_for_scale
+
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    try:
+        applied = configure_for_scale(spark, 100 * 1024**4)
+        assert int(applied["spark.sql.shuffle.partitions"]) == 409600
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
