@@ -163,3 +163,10 @@ def test_running_totals_stream(spark, edge_raw):
     want = sorted(tuple(r) for r in reports.monthly_totals(enriched).collect())
     assert [g[:2] for g in got] == [w[:2] for w in want]
     assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want))
+
+
+def test_raw_write_with_month_clustering_keeps_rows(spark, edge_raw):
+    work = new_work_dir(spark, "test_cluster")
+    jobs.store_raw_trips(edge_raw, f"{work}/raw", files_per_month=2)
+    stored = sorted(repr(tuple(r)) for r in read_table(spark, f"{work}/raw", RAW_SCHEMA).collect())
+    assert stored == sorted(repr(tuple(r)) for r in edge_raw.collect())
