@@ -86,6 +86,7 @@ def test_resume_loads_only_unloaded_files_and_logs_them(spark):
     src = RecordTableSource(spark, {"yellow": _records(spark, work, "yellow", months)})
     keys = [f"raw/yellow_tripdata_2024-{m:02d}.parquet" for m in (1, 2, 3, 4)]
     listing = _listing(spark, keys)
+    # A load log made up for the test: one file created, one failed then inserted in a later run.
     log_rows = [
         (1, 1, T0, keys[0], "created", None),
         (2, 1, T0 + dt.timedelta(minutes=1), keys[1], "failed", "HTTP 404\nmore"),
