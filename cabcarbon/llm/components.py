@@ -1,0 +1,49 @@
+"""Connected components of a link table, by alternating star contraction.
+
+Every round replaces links by links to smaller neighbours, first from all
+neighbours of a node, then from its smaller ones.  The number of links never
+grows, and the rounds needed grow with the logarithm of the graph's size.  Only
+minima per node are aggregated, so a node with many links is combined before
+it is shuffled; links and labels never reach the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabcarbon.llm.texts import checkpointed
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """One round over links ``(high, low)`` with ``high > low``."""
+    neighbours = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    least = neighbours.groupBy("node").agg(F.min("other").alias("least"))
+    large = (
+        neighbours.join(least, "node")
+        .where(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
+        .distinct()
+    )
+    lowest = large.groupBy("high").agg(F.min("low").alias("lowest"))
+    small = large.join(lowest, "high").selectExpr("stack(2, high, lowest, low, lowest) AS (high, low)")
+    return small.where("high != low").distinct()
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every linked node; the component is its smallest node.
+
+    Links may repeat, run both ways or join a node to itself.  Nodes without a
+    link to another node, and links with a null end, have no row.
+    """
+    links = checkpointed(
+        links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    )
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if state == seen or state[0] == 0:
+            break
+        seen, links = state, checkpointed(_stars(links))
+    ends = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return ends.union(links.select("low", "low").distinct())
