@@ -1,38 +1,46 @@
-"""Session helpers: where jobs keep tables and checkpoints.
+"""Session helpers: where jobs keep tables and checkpoints, and settings for large inputs.
 
 Jobs that store layers or cut lineage write below the shared folder named
 by ``spark.checkpoint.dir``.  On a cluster this is a shared file system or
 object store that every executor can reach, so a written table survives
-the loss of any executor.  The library never picks a machine-local folder.
+the loss of any executor.  A machine-local folder is made only for a
+session whose executors run inside the driver's own process.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+#: Above this many reduce tasks the blocks of one shuffle become too small to fetch well.
+MAX_SHUFFLE_PARTITIONS = 20_000
+
 
 class MissingCheckpointDir(RuntimeError):
     pass
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The checkpoint folder of the session, made ready for ``DataFrame.checkpoint()``.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    It must be set by whoever owns the session.
+    Read from ``spark.checkpoint.dir``, then from the context.  If neither is
+    set, a local session gets a new temporary folder; on a cluster this raises
+    :class:`MissingCheckpointDir`, because executors would not share such a folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    context = spark.sparkContext
+    active = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or active
     if not root:
-        raise MissingCheckpointDir(
-            "Set spark.checkpoint.dir to a shared folder before running jobs that store tables"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise MissingCheckpointDir(
+                "Set spark.checkpoint.dir to a folder that all executors share before running jobs that store tables"
+            )
+        root = tempfile.mkdtemp(prefix="cabcarbon-")
+    if not active:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -44,18 +52,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def configure_for_scale(
     spark: SparkSession,
     input_bytes: int,
-    target_partition_bytes: int = 256 * 1024 * 1024,
-    max_split_bytes: int = 256 * 1024 * 1024,
+    kept_share: float = 0.25,
+    target_partition_bytes: int = 512 * 1024 * 1024,
+    max_split_bytes: int = 512 * 1024 * 1024,
 ) -> dict[str, str]:
     """Size shuffles and scan splits for an input of ``input_bytes`` and turn on adaptive execution.
 
-    The shuffle partition count is the input size over the target partition
-    size, so that deduplication (the one shuffle of trip-level rows) keeps
-    each reduce task near ``target_partition_bytes``; adaptive execution then
-    coalesces the small shuffles of the reports and splits skewed partitions.
-    Returns the settings applied.
+    Only pruned columns are shuffled: ``kept_share`` of the input's bytes.  The
+    partition count is that volume over ``target_partition_bytes``, between 200
+    and :data:`MAX_SHUFFLE_PARTITIONS`; adaptive execution then coalesces small
+    shuffles and splits skewed partitions.  Returns the settings applied.
     """
-    partitions = max(200, -(-int(input_bytes) // int(target_partition_bytes)))
+    wanted = -(-int(input_bytes * kept_share) // int(target_partition_bytes))
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, wanted))
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -63,7 +72,6 @@ def configure_for_scale(
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
-        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     }
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -122,12 +122,14 @@ def test_cleaning_is_idempotent(spark, land):
 
 
 def test_configure_for_scale_sizes_shuffles(spark):
-    from cabcarbon.session import configure_for_scale
+    from cabcarbon.session import MAX_SHUFFLE_PARTITIONS, configure_for_scale
 
     keep = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
     try:
         applied = configure_for_scale(spark, 100 * 1024**4)
-        assert int(applied["spark.sql.shuffle.partitions"]) == 409600
+        # about 50,000 partitions of pruned columns, held at the workable maximum
+        assert int(applied["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+        assert int(configure_for_scale(spark, 10 * 1024**4)["spark.sql.shuffle.partitions"]) == 5120
         assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     finally:
         for k, v in keep.items():
