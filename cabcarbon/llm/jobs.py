@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.llm import covering_simhash, decontamination, language_mixture, source_mixing, virtual_slots
+from cabcarbon.llm import (
+    covering_simhash,
+    decontamination,
+    impact_search,
+    language_mixture,
+    likelihood,
+    page_text,
+    source_mixing,
+    toxicity_chain,
+    virtual_slots,
+)
 from cabcarbon.llm.texts import checkpointed, id_remainder
 from cabcarbon.session import new_work_dir
 
@@ -40,6 +50,23 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, learned from the documents outside the held-out fifth."""
+    held_out = F.coalesce(id_remainder("doc_id", 5) == 1, F.lit(False))
+    docs = read_table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "lang", "text")
+    return likelihood.score_texts(docs, "text", "lang", ~F.col("held_out")).drop("lang")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return impact_search.top_inner_products(read_table(spark, root, "embeddings"), "vec_id", "embedding", "vec_id % 50 = 0")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page, with its layout."""
+    return read_table(spark, root, "pages").select("page_id", "url", page_text.visible_text("html").alias("text"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Main language of every document, learned from the labelled ones outside the held-out third."""
     docs = read_table(spark, root, "documents").select(
@@ -56,6 +83,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability and flag of low quality and then of toxicity for every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    chain = toxicity_chain.train_chain(docs, "doc_id", "text", labels, ["junk", "toxic"])
+    found = docs.select("doc_id", toxicity_chain.toxicity("text", *chain).alias("found"))
+    return found.select("doc_id", *[F.col(f"found.{name}").alias(name) for name in ("toxic", "p_toxic", "junk", "p_junk")])
+
+
 def document_attributes() -> dict:
     """What the shares of a corpus are set by: source, language and topic."""
     return {"source": F.col("source"), "language": F.col("lang"), "topic": source_mixing.topic_of("text")}

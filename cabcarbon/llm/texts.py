@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.session import checkpoint_root
+from cabcarbon.session import checkpoint_root, new_work_dir
 
 
 def text_bytes(column: pa.Array) -> list[bytes | None]:
@@ -53,3 +53,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and go on from those files."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`checkpointed`, as a Parquet table: smaller, and read by column."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
