@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.fleets import YELLOW, GREEN
+from cabcarbon.functions.rules import duration_ok
 from cabcarbon.functions.trip_columns import calendar_month, calendar_year
 
 # Rank error of approximate quantiles, as a fraction of the group's trips.
@@ -204,8 +205,9 @@ def duration_profile(raw: DataFrame, bin_minutes: int = 5) -> DataFrame:
     """Raw trips per fleet by elapsed duration, to see what the duration rule removes.
 
     Durations fall in ``bin_minutes`` bins from zero up to one day;
-    ``missing`` (a NULL timestamp), ``negative``, ``zero`` and
-    ``over_one_day`` are bins of their own.  ``share`` is the bin's fraction
+    ``missing`` (a NULL timestamp), ``negative`` and ``zero`` are bins of their
+    own.  Trips of over one day are split by the duration rule, which counts
+    hour boundaries: ``over_one_day_kept`` and ``over_one_day_removed``.  ``share`` is the bin's fraction
     of the fleet's raw rows.
     """
     from cabcarbon.functions.trip_columns import duration_seconds
@@ -217,7 +219,8 @@ def duration_profile(raw: DataFrame, bin_minutes: int = 5) -> DataFrame:
         F.when(s.isNull(), F.lit("missing"))
         .when(s < 0, F.lit("negative"))
         .when(s == 0, F.lit("zero"))
-        .when(s > 86400, F.lit("over_one_day"))
+        .when((s > 86400) & duration_ok(), F.lit("over_one_day_kept"))
+        .when(s > 86400, F.lit("over_one_day_removed"))
         .otherwise(F.format_string("%d-%d min", start, start + F.lit(bin_minutes)))
     )
     first = F.when(s.isNotNull() & (s > 0) & (s <= 86400), start)
@@ -330,11 +333,13 @@ FROM enriched_trips WHERE trip_co2_kgs IS NOT NULL GROUP BY ALL
 
 # Over `raw_trips`; bins of 5 minutes.
 DURATION_PROFILE_SQL = """
-WITH d AS (SELECT cab_type, (epoch_us(dropoff_ts) - epoch_us(pickup_ts)) / 1e6 AS s FROM raw_trips),
+WITH d AS (SELECT cab_type, (epoch_us(dropoff_ts) - epoch_us(pickup_ts)) / 1e6 AS s,
+                  date_diff('hour', pickup_ts, dropoff_ts) AS hours FROM raw_trips),
 b AS (
   SELECT cab_type,
          CASE WHEN s IS NULL THEN 'missing' WHEN s < 0 THEN 'negative' WHEN s = 0 THEN 'zero'
-              WHEN s > 86400 THEN 'over_one_day'
+              WHEN s > 86400 AND hours <= 24 THEN 'over_one_day_kept'
+              WHEN s > 86400 THEN 'over_one_day_removed'
               ELSE printf('%d-%d min', CAST(floor((s - 1e-9) / 300) * 5 AS BIGINT),
                                        CAST(floor((s - 1e-9) / 300) * 5 AS BIGINT) + 5) END AS duration_bin,
          CASE WHEN s > 0 AND s <= 86400 THEN CAST(floor((s - 1e-9) / 300) * 5 AS BIGINT) END AS bin_start_min

@@ -104,29 +104,31 @@ def quarantine_rejected_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RUL
     Among valid rows equal in the nine trip columns, all but one are
     ``duplicate``; the copy kept is the one of the earliest file.
 
-    Duplicates are counted, not windowed: valid rows are aggregated per trip,
-    file and input slice (map-side combined), so a trip repeated millions of
-    times becomes a handful of count rows spread over many tasks.  Only the
-    tiny per-trip list of such count rows is ranked to pick the kept copy,
-    and the duplicate rows are re-expanded from the counts in parallel.
+    Duplicates are counted, not windowed: valid rows are aggregated per trip
+    and file (map-side combined), so a trip repeated millions of times becomes
+    one count row per file.  Only those are ranked to pick the kept copy.  The
+    count of duplicates is then split into parts of ``COPIES_AT_ONCE``, which are
+    spread over tasks before they are expanded to rows.
     """
     tagged = with_reject_reason(raw, rules)
     failed = tagged.where(F.col("reason").isNotNull())
 
     counted = (
         tagged.where(F.col("reason").isNull())
-        .withColumn("_slice", F.spark_partition_id())
-        .groupBy(*TRIP_KEY, "source_year", "source_month", "_slice")
+        .groupBy(*TRIP_KEY, "source_year", "source_month")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    first_copy = Window.partitionBy(*TRIP_KEY).orderBy("source_year", "source_month", "_slice")
+    first_copy = Window.partitionBy(*TRIP_KEY).orderBy("source_year", "source_month")
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number is not coalesced
     duplicates = (
         counted.withColumn(
             "_extra",
             F.col("_copies") - F.when(F.row_number().over(first_copy) == 1, F.lit(1)).otherwise(F.lit(0)),
         )
         .where(F.col("_extra") > 0)
-        .withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_extra").cast("int"))))
+        .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_extra") - 1, F.lit(COPIES_AT_ONCE))))
+        .repartition(tasks, *TRIP_KEY, "source_year", "source_month", "_from")
+        .withColumn("_n", F.explode(F.sequence("_from", F.least(F.col("_from") + COPIES_AT_ONCE, "_extra") - 1)))
         .select(*TRIP_KEY, "source_year", "source_month", F.lit("duplicate").alias("reason"))
     )
     return failed.select(*TRIP_KEY, "source_year", "source_month", "reason").unionByName(duplicates)
@@ -158,6 +160,8 @@ def layer_row_counts(raw: DataFrame, lookup: DataFrame, rules: CleaningRules = D
 # --- check SQL (DuckDB) -------------------------------------------------------------------
 
 # Clean trips from a `raw_trips` relation.
+COPIES_AT_ONCE = 10_000
+
 CLEAN_TRIPS_SQL = """
 SELECT DISTINCT cab_type, pickup_ts, dropoff_ts, passenger_count, trip_distance,
        fare_amount, total_amount, pu_location_id, do_location_id

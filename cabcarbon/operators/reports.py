@@ -138,9 +138,11 @@ def largest_trip_detail(enriched: DataFrame) -> DataFrame:
     """The enriched trip with each fleet's largest CO2.
 
     Ties go to the earliest pickup, then ascending trip columns with NULLs
-    last.  Computed as a minimum over an ordering struct, which Spark
-    aggregates partially on every task: no window over a whole fleet.
+    last.  The plain maximum per fleet comes first, by hash aggregation; only the
+    trips that equal it are put in order.
     """
+    highest = enriched.groupBy("cab_type").agg(F.max("trip_co2_kgs").alias("_highest"))  # a row per fleet
+    enriched = enriched.join(F.broadcast(highest), "cab_type").where("trip_co2_kgs = _highest")
     order: list[Column] = [(-F.col("trip_co2_kgs")).alias("_k")]
     for i, c in enumerate(TRIP_COLUMNS):
         order += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,16 +48,27 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def _read_pending(source, pending: list[tuple[str, str]], fleets) -> DataFrame | None:
-    """Read the named files per fleet from a source with ``read_files(fleet, names)``."""
+def _read_pending(source, pending: list[tuple[str, str]], fleets, allow_gaps: bool = False) -> DataFrame | None:
+    """Read the named files per fleet from a source with ``read_files(fleet, names, allow_gaps)``."""
     frames = []
     for f in resolve_fleets(fleets):
         names = [name for cab, name in pending if cab == f.cab_type]
         if names:
-            frames.append(source.read_files(f, names))
+            frames.append(source.read_files(f, names, allow_gaps=allow_gaps))
     return union_fleets(frames) if frames else None
 
 
+def _in_months(rows: list) -> Column:
+    """Literal filter on the month keys of ``rows``, which prunes the partitions of a table by month."""
+    months: dict[tuple, list[int]] = {}
+    for r in rows:
+        months.setdefault((r.cab_type, r.source_year), []).append(r.source_month)
+    return reduce(Column.__or__, [
+        (F.col("cab_type") == cab) & (F.col("source_year") == year) & F.col("source_month").isin(found)
+        for (cab, year), found in months.items()
+    ])
+
+
 def new_fleet_months(listing: DataFrame, raw: DataFrame | None, fleets=None,
                      first_year: int = DEFAULT_FIRST_YEAR, last_year: int = DEFAULT_LAST_YEAR) -> DataFrame:
     """Listed trip files whose fleet-month has no row in the raw table yet."""
@@ -123,14 +135,11 @@ def resume_interrupted_load(spark: SparkSession, source, listing: DataFrame, log
         "object_key string, cab_type string, source_year int, source_month int, file_name string",
     )
     pending = [(r.cab_type, r.file_name) for r in todo_rows]
-    rows = _read_pending(source, pending, fleets).select(*RAW_SCHEMA.fieldNames())
+    # A listed file that is gone is logged as failed; it does not stop the others.
+    rows = _read_pending(source, pending, fleets, allow_gaps=True).select(*RAW_SCHEMA.fieldNames())
     append_partitions(rows, raw_table_path, list(MONTH_KEYS), name="raw_trips")
 
-    written = (
-        read_table(spark, raw_table_path, RAW_SCHEMA)
-        .join(F.broadcast(todo.select(*MONTH_KEYS)), list(MONTH_KEYS), "left_semi")
-        .select(*RAW_SCHEMA.fieldNames())
-    )
+    written = read_table(spark, raw_table_path, RAW_SCHEMA).where(_in_months(todo_rows))
     per_month = written.groupBy(*MONTH_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
     last = load_log.agg(F.max("entry_id").alias("_last_id"), F.max("run_id").alias("_last_run")).first()
     first_id = (last["_last_id"] or 0) + 1

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.fleets import CLEAN_SCHEMA, ENRICHED_SCHEMA, LOOKUP_SCHEMA, MONTH_KEYS, RAW_SCHEMA, TRIP_KEY
 from cabcarbon.fleets import fleets as resolve_fleets
-from cabcarbon.functions.rules import DEFAULT_RULES, SECONDS_RULES
+from cabcarbon.functions.rules import DEFAULT_RULES, SECONDS_RULES, is_valid
 from cabcarbon.operators import analytics, audit, cleaning, enrich, reports
 from cabcarbon.plans.landing import Landing
 from cabcarbon.plans.tables import fleet_count_metrics, read_table, replace_table
@@ -128,8 +128,7 @@ def quarantine_rejected_trips(spark: SparkSession, landing_dir: str, out_path: s
     rejected = cleaning.quarantine_rejected_trips(_landing(spark, landing_dir).raw())
     path = out_path or new_work_dir(spark, "quarantine_trips")
     replace_table(rejected, path, partition_by=["cab_type", "reason"], name="quarantine_trips")
-    stored = spark.read.parquet(path)
-    return stored.select(*RAW_SCHEMA.fieldNames(), "reason")
+    return read_table(spark, path, rejected.schema).select(*RAW_SCHEMA.fieldNames(), "reason")
 
 
 def rejected_rows_by_rule(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -160,8 +159,13 @@ def _enriched(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _landing(spark, landing_dir).enriched()
 
 
+def _enriched_with_copies(land: Landing) -> DataFrame:
+    """Enriched valid trips with their repeated rows: a maximum is the same, and nothing is shuffled."""
+    return enrich.enrich_trips(land.raw().where(is_valid(land.rules)).select(*TRIP_KEY), land.lookup(), land.fleets)
+
+
 def largest_trip(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.largest_trip(_enriched(spark, landing_dir))
+    return reports.largest_trip(_enriched_with_copies(_landing(spark, landing_dir)))
 
 
 def heavy_light_hour(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -193,7 +197,7 @@ def heaviest_lightest_periods(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 def largest_trip_detail(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.largest_trip_detail(_enriched(spark, landing_dir))
+    return reports.largest_trip_detail(_enriched_with_copies(_landing(spark, landing_dir)))
 
 
 def emissions_report(spark: SparkSession, landing_dir: str, chart_path: str | None = None) -> DataFrame:

@@ -15,18 +15,16 @@ from cabcarbon.fleets import LOOKUP_SCHEMA
 def read_emission_factors(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read the factor list from Parquet or CSV (with a header) into the lookup schema.
 
-    CSV is read with the explicit lookup schema; Parquet columns are matched
-    by name and cast, so a file with ``int`` columns still loads.
+    Columns are matched by name in both, whatever their order, and cast to the
+    lookup's types.  A CSV value that is no number becomes NULL.
     """
     kind = (fmt or ("csv" if path.lower().endswith(".csv") else "parquet")).lower()
-    if kind == "csv":
-        return spark.read.csv(path, header=True, schema=LOOKUP_SCHEMA)
-    raw = spark.read.parquet(path)
+    raw = spark.read.csv(path, header=True) if kind == "csv" else spark.read.parquet(path)
     present = {c.lower(): c for c in raw.columns}
     return raw.select(
         *[
             (F.col(present[fld.name.lower()]) if fld.name.lower() in present else F.lit(None))
-            .cast(fld.dataType)
+            .try_cast(fld.dataType)
             .alias(fld.name)
             for fld in LOOKUP_SCHEMA.fields
         ]

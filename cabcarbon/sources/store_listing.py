@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.fleets import DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR, Fleet, fleets as resolve_fleets
 
-TRIP_KEY_PATTERN = r"^raw/([a-z]+)_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet$"
+TRIP_KEY_PATTERN = r"^raw/([a-z]+)_tripdata_(\d{4})-(0[1-9]|1[0-2])\.parquet\z"
 KEY_PREFIX = "raw/"
 
 

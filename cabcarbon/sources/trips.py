@@ -17,6 +17,7 @@ the file name, never from the pickup time.  Columns are matched by name.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ from cabcarbon.fleets import (
 FILE_NAME_PATTERN = r"([a-z]+)_tripdata_(\d{4})-(\d{2})\.parquet(?:/[^/]+)?$"
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class MissingMonthError(RuntimeError):
     """Raised before anything is written when an expected fleet-month has no file."""
 
@@ -167,23 +171,25 @@ def check_no_gaps(raw: DataFrame, fleets: tuple[Fleet, ...], first_year: int, la
 def list_monthly_files(spark: SparkSession, root: str, fleet: str | Fleet) -> DataFrame:
     """List a fleet's monthly files under ``root`` as (path, file_name, source_year, source_month).
 
-    Listing uses the binary-file source with only path columns selected, so
-    file contents are never read.
+    A month written as a folder of part files has one row per part file, with
+    the folder's name as ``file_name``.  Listing uses the binary-file source with
+    only path columns selected, so file contents are never read.
     """
     f = resolve_fleet(fleet)
     files = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"{f.file_prefix}*.parquet")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
         .load(root)
         .select("path")
     )
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
+    name = F.regexp_extract("path", rf"/({f.file_prefix}\d{{4}}-\d{{2}}\.parquet)(?:/[^/]+)?\z", 1)
     return files.select(
         F.col("path"),
         name.alias("file_name"),
         file_year(name).alias("source_year"),
         file_month(name).alias("source_month"),
-    ).where(name.rlike("^" + f.file_prefix + r"\d{4}-\d{2}\.parquet$"))
+    ).where(name != "")
 
 
 def _physical_signature(schema: T.StructType, f: Fleet) -> tuple:
@@ -219,16 +225,15 @@ def read_monthly_files(
     f = resolve_fleet(fleet)
     wanted = months if months is not None else expected_months(first_year, last_year)
     sep = "" if root.endswith("/") else "/"
-    listed = {
-        r.file_name: r.path
-        for r in list_monthly_files(spark, root, f).select("file_name", "path").collect()
-    }
+    listed = defaultdict(list)
+    for r in list_monthly_files(spark, root, f).select("file_name", "path").collect():
+        listed[r.file_name].append(r.path)
     paths = []
     missing = []
     for y, m in wanted:
         name = monthly_file_name(f, y, m)
         if name in listed:
-            paths.append(listed[name])
+            paths += listed[name]
         else:
             missing.append((f.cab_type, y, m))
     if missing and not allow_gaps:
@@ -237,11 +242,12 @@ def read_monthly_files(
     if not paths:
         return spark.createDataFrame([], RAW_SCHEMA)
 
-    # Footers only: one schema per file, read on the driver from metadata.
+    # Footers only, many at a time: one schema per file, since even the parts of one month may differ.
     groups: dict[tuple, list[str]] = defaultdict(list)
     schemas: dict[tuple, T.StructType] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        found = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    for p, schema in zip(paths, found):
         sig = _physical_signature(schema, f)
         groups[sig].append(p)
         schemas[sig] = schema
@@ -271,7 +277,8 @@ class RecordTableSource:
         self.spark = spark
         self.paths = {resolve_fleet(k).name: v for k, v in paths.items()}
 
-    def read_files(self, fleet: str | Fleet, file_names: list[str]) -> DataFrame:
+    def read_files(self, fleet: str | Fleet, file_names: list[str], allow_gaps: bool = False) -> DataFrame:
+        """Records of the named files; a record table cannot tell an empty file from a missing one."""
         f = resolve_fleet(fleet)
         return read_trip_records_for_files(self.spark, self.paths[f.name], f, file_names)
 
@@ -283,14 +290,15 @@ class MonthlyFileSource:
         self.spark = spark
         self.root = root
 
-    def read_files(self, fleet: str | Fleet, file_names: list[str]) -> DataFrame:
+    def read_files(self, fleet: str | Fleet, file_names: list[str], allow_gaps: bool = False) -> DataFrame:
+        """Records of the named files; a missing one raises :class:`MissingMonthError` unless gaps are allowed."""
         f = resolve_fleet(fleet)
         months = []
         for n in file_names:
             if n.startswith(f.file_prefix):
                 y, m = n[len(f.file_prefix):].split(".")[0].split("-")
                 months.append((int(y), int(m)))
-        return read_monthly_files(self.spark, self.root, f, allow_gaps=True, months=months)
+        return read_monthly_files(self.spark, self.root, f, allow_gaps=allow_gaps, months=months)
 
 
 def union_fleets(frames: list[DataFrame]) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabcarbon.fleets import CLEAN_SCHEMA, ENRICHED_SCHEMA, MONTH_KEYS, RAW_SCHEMA, TRIP_KEY
 from cabcarbon.fleets import fleet as resolve_fleet, fleets as resolve_fleets
 from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules, is_valid
-from cabcarbon.operators.enrich import MAX_BROADCAST_FACTOR_ROWS, enrich_with_factors, fleet_factors
+from cabcarbon.operators.enrich import MAX_BROADCAST_FACTOR_ROWS, enrich_trips
 from cabcarbon.sources.trips import canonical_projection, file_month, file_year
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -144,16 +144,12 @@ def start_enrich_stream(
 ) -> StreamingQuery:
     """Enrich clean trips as they arrive with the static factor list, appending to the enriched table.
 
-    The matching factor rows are counted once and must fit the broadcast
-    bound; they are then broadcast to every micro-batch.
+    The join is that of the batch job: few matching factor rows are broadcast to
+    every micro-batch, many are joined by salted keys.
     """
-    factors = fleet_factors(lookup, fleets)
-    n = factors.count()
-    if n > max_broadcast_rows:
-        raise ValueError(f"{n} matching factor rows exceed the broadcast bound {max_broadcast_rows}")
     clean = spark.readStream.schema(CLEAN_SCHEMA).parquet(clean_table_path)
     writer = (
-        enrich_with_factors(clean, factors)
+        enrich_trips(clean, lookup, fleets, max_broadcast_rows)
         .writeStream.format("parquet")
         .partitionBy("cab_type")
         .option("checkpointLocation", checkpoint_path)

@@ -5,10 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cabcarbon.fleets import LOOKUP_SCHEMA
+from cabcarbon.fleets import LOOKUP_SCHEMA, RAW_SCHEMA
 from cabcarbon.functions.rules import SECONDS_RULES
 from cabcarbon.operators import cleaning, enrich, reports
-from tests.conftest import LOOKUP_ROWS, ts
+from cabcarbon.plans.tables import read_table, replace_table
+from tests.conftest import EDGE_ROWS, LOOKUP_ROWS, raw_rows, ts
 
 # id -> (co2 kg, mph, hour, weekday, ISO week, month) worked out by hand.
 EXPECTED = {
@@ -130,3 +131,18 @@ def test_period_labels(spark):
     )
     got = [r.label for r in df.select(period_label("period", "bucket").alias("label")).collect()]
     assert got == ["1", "24", "Sun", "Sat", "53", "Jan", "Dec"]
+
+
+def test_one_trip_copied_often_is_spread_over_tasks(spark):
+    copies = spark.createDataFrame(raw_rows(EDGE_ROWS[:1]), RAW_SCHEMA).crossJoin(spark.range(60_000)).drop("id")
+    rejected = cleaning.quarantine_rejected_trips(copies)
+    per_task = rejected.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 59_999
+    assert len(per_task) > 1
+
+
+def test_quarantine_without_rejected_rows_is_empty(spark, tmp_path):
+    clean = spark.createDataFrame(raw_rows(EDGE_ROWS[:1]), RAW_SCHEMA)
+    rejected = cleaning.quarantine_rejected_trips(clean)
+    replace_table(rejected, str(tmp_path / "q"), partition_by=["cab_type", "reason"], name="q")
+    assert read_table(spark, str(tmp_path / "q"), rejected.schema).collect() == []

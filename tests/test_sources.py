@@ -1,6 +1,7 @@
 """Monthly files with drifting schemas, file-name tags, gaps and record tables."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pyarrow as pa
@@ -8,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabcarbon.fleets import RAW_SCHEMA
-from cabcarbon.sources.trips import MissingMonthError, read_monthly_files, read_trip_records
+from cabcarbon.sources.lookup import read_emission_factors
+from cabcarbon.sources.trips import MissingMonthError, MonthlyFileSource, read_monthly_files, read_trip_records
 
 
 def _write(folder, name, table):
@@ -80,3 +82,30 @@ def test_record_table_counts_match_the_table(spark):
 
     path = f"{data_root()}/sf0.001/yellow_trips.parquet"
     assert read_trip_records(spark, path, "yellow").count() == spark.read.parquet(path).count()
+
+
+def test_month_written_as_a_folder_is_read(spark, drifted_folder):
+    months = f"{drifted_folder}/yellow_tripdata_2024-06.parquet"
+    os.makedirs(months)
+    _write(months, "part-0.parquet", _yellow(pa.int64(), pa.int64()))
+    _write(months, "part-1.parquet", _yellow(pa.float64(), pa.int32()))
+    got = read_monthly_files(spark, drifted_folder, "yellow", months=[(2024, 6)])
+    assert [(r.source_year, r.source_month) for r in got.collect()] == [(2024, 6)] * 2
+
+
+def test_file_source_reports_a_missing_month(spark, drifted_folder):
+    source = MonthlyFileSource(spark, drifted_folder)
+    names = ["yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-09.parquet"]
+    with pytest.raises(MissingMonthError):
+        source.read_files("yellow", names)
+    assert source.read_files("yellow", names, allow_gaps=True).count() == 1
+
+
+def test_csv_factors_are_matched_by_header(spark, tmp_path):
+    path = tmp_path / "factors.csv"
+    path.write_text(
+        "vehicle_type,fuel_type,co2_grams_per_mile,mpg_city,mpg_highway,vehicle_year_avg\n"
+        "yellow_taxi,gasoline,380,24,32,2017\nother,diesel,unknown,,,\n"
+    )
+    got = {r.vehicle_type: r.co2_grams_per_mile for r in read_emission_factors(spark, str(path)).collect()}
+    assert got == {"yellow_taxi": 380, "other": None}
