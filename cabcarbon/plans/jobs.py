@@ -36,15 +36,16 @@ def store_raw_trips(raw: DataFrame, path: str, fleets=None, files_per_month: int
     """Write the raw layer partitioned by fleet and file month, replacing any earlier one.
 
     Input read from record tables mixes months in every split, so each task
-    would write a small file per month it holds.  ``files_per_month`` first
-    clusters the rows by month and a hash of the trip into that many buckets
-    per month (one shuffle), giving about that many files per month.  Monthly
-    files need no clustering: each split already belongs to one month.
+    would write a small file per month it holds.  The rows are therefore
+    clustered by month first, and adaptive execution sizes the files.
+    ``files_per_month`` sets their number instead, by month and a hash of the trip.
     """
     labels = [f.cab_type for f in resolve_fleets(fleets)]
     if files_per_month:
         spread = F.pmod(F.xxhash64(*TRIP_KEY), F.lit(int(files_per_month)))
         raw = raw.repartition(*[F.col(c) for c in MONTH_KEYS], spread)
+    else:
+        raw = raw.hint("rebalance", *MONTH_KEYS)
     counts = replace_table(
         raw.select(*RAW_SCHEMA.fieldNames()),
         path,

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon.fleets import CLEAN_SCHEMA, DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR, ENRICHED_SCHEMA, LOOKUP_SCHEMA
-from cabcarbon.fleets import RAW_SCHEMA, fleets as resolve_fleets
+from cabcarbon.fleets import MONTH_KEYS, RAW_SCHEMA, fleets as resolve_fleets
 from cabcarbon.operators import cleaning, enrich, reports
 from cabcarbon.plans.landing import Landing
 from cabcarbon.plans.tables import fleet_count_metrics, read_table, replace_table
@@ -71,6 +71,7 @@ def run_all_stages(
         raw = land.raw()
         if not allow_gaps:
             check_no_gaps(raw, fs, first_year, last_year)
+        raw = raw.hint("rebalance", *MONTH_KEYS)
         counts["raw"] = replace_table(raw.select(*RAW_SCHEMA.fieldNames()), paths.raw,
                                       partition_by=["cab_type", "source_year", "source_month"],
                                       metrics=fleet_count_metrics(raw, labels), name="raw_trips")

@@ -72,11 +72,12 @@ def append_partitions(
     """Write the partitions present in ``df`` into the table at ``path``.
 
     Uses dynamic partition overwrite: partitions present in ``df`` are
-    (re)written and every other partition is left untouched.
+    (re)written and every other partition is left untouched.  Rows are
+    clustered by partition first, so that each gets few files.
     """
     spark = df.sparkSession
     obs = Observation(f"{name}_append")
-    out = df.observe(obs, *(metrics or [F.count(F.lit(1)).alias("rows")]))
+    out = df.hint("rebalance", *partition_by).observe(obs, *(metrics or [F.count(F.lit(1)).alias("rows")]))
     with _partition_overwrite_dynamic(spark):
         out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     result = dict(obs.get)
