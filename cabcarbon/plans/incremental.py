@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +26,18 @@ from cabcarbon.fleets import (
     TRIP_KEY,
     fleets as resolve_fleets,
 )
-from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules
+from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules, is_valid
 from cabcarbon.operators.audit import LOADED_ACTIONS
 from cabcarbon.operators.cleaning import clean_trips
-from cabcarbon.plans.tables import append_partitions, append_rows, read_table, table_exists
+from cabcarbon.plans.tables import (
+    CLEAN_PARTITIONS,
+    CLEAN_TABLE_SCHEMA,
+    append_partitions,
+    append_rows,
+    read_table,
+    table_exists,
+    with_pickup_month,
+)
 from cabcarbon.sources.store_listing import expected_trip_files, file_name_of_key
 from cabcarbon.sources.trips import union_fleets
 
@@ -58,15 +65,16 @@ def _read_pending(source, pending: list[tuple[str, str]], fleets, allow_gaps: bo
     return union_fleets(frames) if frames else None
 
 
-def _in_months(rows: list) -> Column:
-    """Literal filter on the month keys of ``rows``, which prunes the partitions of a table by month."""
+def _in_months(rows: list, keys: tuple[str, ...] = MONTH_KEYS) -> Column:
+    """Literal filter on the partition keys of ``rows``, the month last, which prunes the other partitions."""
     months: dict[tuple, list[int]] = {}
     for r in rows:
-        months.setdefault((r.cab_type, r.source_year), []).append(r.source_month)
-    return reduce(Column.__or__, [
-        (F.col("cab_type") == cab) & (F.col("source_year") == year) & F.col("source_month").isin(found)
-        for (cab, year), found in months.items()
-    ])
+        months.setdefault(tuple(r[k] for k in keys[:-1]), []).append(r[keys[-1]])
+    chosen = F.lit(False)
+    for values, found in months.items():
+        same = [F.col(k) == v for k, v in zip(keys, values)]
+        chosen |= reduce(Column.__and__, same, F.col(keys[-1]).isin(found))
+    return chosen
 
 
 def new_fleet_months(listing: DataFrame, raw: DataFrame | None, fleets=None,
@@ -165,19 +173,27 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns) -> "F.Column":
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def new_clean_trips(spark: SparkSession, clean_table_path: str, candidates: DataFrame, batch: DataFrame) -> DataFrame:
+    """The candidates that the stored clean table lacks; ``batch`` holds the trips whose months are looked at."""
+    months = with_pickup_month(batch).select(*CLEAN_PARTITIONS).distinct().collect()
+    stored = read_table(spark, clean_table_path, CLEAN_TABLE_SCHEMA).where(_in_months(months, CLEAN_PARTITIONS))
+    candidates, stored = candidates.alias("n"), stored.alias("o")
+    return candidates.join(stored, null_safe_match(candidates, stored, TRIP_KEY), "left_anti")
+
+
 def merge_clean_trips(spark: SparkSession, clean_table_path: str, batch_raw: DataFrame,
                       rules: CleaningRules = DEFAULT_RULES) -> dict:
     """Insert the batch's valid trips that the stored clean table lacks; existing rows never change.
 
     The batch is cleaned (rules and deduplication), then anti-joined with the
     table on all nine trip columns with NULL equal to NULL.  Merging the same
-    batch again inserts nothing.
+    batch again inserts nothing.  Only the table's months that the batch has
+    trips in are read; a table that does not exist yet is created.
     """
-    existing = read_table(spark, clean_table_path, CLEAN_SCHEMA)
-    candidates = clean_trips(batch_raw, rules).alias("n")
-    current = existing.alias("o")
-    new = candidates.join(current, null_safe_match(candidates, current, TRIP_KEY), "left_anti")
-    written = append_rows(new.select(*CLEAN_SCHEMA.fieldNames()), clean_table_path, partition_by=["cab_type"],
-                          name="clean_trips")
+    new = clean_trips(batch_raw, rules)
+    if table_exists(spark, clean_table_path):
+        new = new_clean_trips(spark, clean_table_path, new, batch_raw.where(is_valid(rules)))
+    by_month = with_pickup_month(new.select(*CLEAN_SCHEMA.fieldNames())).hint("rebalance", *CLEAN_PARTITIONS)
+    written = append_rows(by_month, clean_table_path, partition_by=list(CLEAN_PARTITIONS), name="clean_trips")
     log.info("merged %s new clean trips", written["rows"])
     return written

@@ -18,9 +18,8 @@ from cabcarbon.fleets import fleets as resolve_fleets
 from cabcarbon.functions.rules import DEFAULT_RULES, SECONDS_RULES, is_valid
 from cabcarbon.operators import analytics, audit, cleaning, enrich, reports
 from cabcarbon.plans.landing import Landing
-from cabcarbon.plans.tables import fleet_count_metrics, read_table, replace_table
+from cabcarbon.plans.tables import CLEAN_PARTITIONS, fleet_count_metrics, read_table, replace_table, with_pickup_month
 from cabcarbon.session import new_work_dir
-from cabcarbon.sources.trips import check_no_gaps
 
 log = logging.getLogger("cabcarbon")
 
@@ -62,21 +61,21 @@ def load_raw_trips(
     landing_dir: str,
     first_year: int = 2015,
     last_year: int = 2024,
-    allow_gaps: bool = True,
+    allow_gaps: bool | None = None,
     fleets=None,
     out_path: str | None = None,
+    trip_files: str | None = None,
 ) -> DataFrame:
     """Load both fleets' records for a year range into the stored raw table.
 
-    Unless ``allow_gaps``, an expected fleet-month without a file fails the
-    load before anything is written.
+    They come from the record tables of the landing folder, or from the monthly
+    files below ``trip_files``.  A gap that is not allowed fails the load before
+    anything is written; see :class:`~cabcarbon.plans.landing.Landing`.
     """
-    land = _landing(spark, landing_dir, fleets=fleets, first_year=first_year, last_year=last_year)
-    raw = land.raw()
-    if not allow_gaps:
-        check_no_gaps(raw, resolve_fleets(fleets), first_year, last_year)
+    land = _landing(spark, landing_dir, fleets=fleets, first_year=first_year, last_year=last_year,
+                    trip_files=trip_files, allow_gaps=allow_gaps)
     path = out_path or new_work_dir(spark, "raw_trips")
-    store_raw_trips(raw, path, fleets)
+    store_raw_trips(land.raw(), path, fleets)
     return read_table(spark, path, RAW_SCHEMA)
 
 
@@ -97,9 +96,10 @@ def check_emission_factors(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def store_clean_trips(clean: DataFrame, path: str, fleets=None) -> DataFrame:
-    """Write the clean layer, report its counts and run the four checks on the written table."""
+    """Write the clean layer by pickup month, report its counts and run the four checks on the written table."""
     labels = [f.cab_type for f in resolve_fleets(fleets)]
-    counts = replace_table(clean, path, partition_by=["cab_type"], metrics=fleet_count_metrics(clean, labels),
+    by_month = with_pickup_month(clean).hint("rebalance", *CLEAN_PARTITIONS)
+    counts = replace_table(by_month, path, partition_by=list(CLEAN_PARTITIONS), metrics=fleet_count_metrics(clean, labels),
                            name="clean_trips")
     log.info("clean rows per fleet: %s", counts)
     stored = read_table(clean.sparkSession, path, CLEAN_SCHEMA)
@@ -277,6 +277,10 @@ def duration_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.duration_profile(_landing(spark, landing_dir).raw())
 
 
+def zone_pair_speed_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return analytics.zone_pair_speed_outliers(_landing(spark, landing_dir).clean())
+
+
 def co2_per_passenger_mile(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.co2_per_passenger_mile(_enriched(spark, landing_dir))
 

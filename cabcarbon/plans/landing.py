@@ -8,6 +8,9 @@ A landing folder holds one Parquet table per input:
 * ``trip_files``: the listing of the source object store;
 * ``load_runs``: the log of earlier load runs.
 
+Trips may also be read straight from monthly files (``trip_files``) and the
+factor list from a CSV or Parquet file of any name (``factor_list``).
+
 :class:`Landing` reads them and builds the raw, clean and enriched layers as
 lazy DataFrames, so a report over enriched trips is a single Spark plan
 from the scan to the result.
@@ -25,12 +28,17 @@ from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.enrich import enrich_trips
 from cabcarbon.sources.lookup import read_emission_factors
 from cabcarbon.sources.store_listing import read_load_log, read_store_listing
-from cabcarbon.sources.trips import read_trip_records, union_fleets
+from cabcarbon.sources.trips import check_no_gaps, read_monthly_files, read_trip_records, union_fleets
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder of landing tables, named ``<table>.parquet``."""
+    """A folder of landing tables, named ``<table>.parquet``.
+
+    A fleet-month without a file raises ``MissingMonthError`` unless
+    ``allow_gaps``.  By default monthly files may not have gaps, but record tables may, since
+    they hold nothing about a file without records.
+    """
 
     spark: SparkSession
     root: str
@@ -38,6 +46,9 @@ class Landing:
     first_year: int = DEFAULT_FIRST_YEAR
     last_year: int = DEFAULT_LAST_YEAR
     rules: CleaningRules = DEFAULT_RULES
+    trip_files: str | None = None
+    factor_list: str | None = None
+    allow_gaps: bool | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}.parquet"
@@ -46,14 +57,17 @@ class Landing:
         return self.path(f"{fleet.name}_trips")
 
     def raw(self) -> DataFrame:
-        frames = [
-            read_trip_records(self.spark, self.trip_path(f), f, self.first_year, self.last_year)
-            for f in resolve_fleets(self.fleets)
-        ]
-        return union_fleets(frames)
+        fleets, years = resolve_fleets(self.fleets), (self.first_year, self.last_year)
+        if self.trip_files:
+            gaps = bool(self.allow_gaps)
+            return union_fleets([read_monthly_files(self.spark, self.trip_files, f, *years, gaps) for f in fleets])
+        raw = union_fleets([read_trip_records(self.spark, self.trip_path(f), f, *years) for f in fleets])
+        if self.allow_gaps is False:
+            check_no_gaps(raw, fleets, *years)
+        return raw
 
     def lookup(self) -> DataFrame:
-        return read_emission_factors(self.spark, self.path("vehicle_emissions"))
+        return read_emission_factors(self.spark, self.factor_list or self.path("vehicle_emissions"))
 
     def listing(self) -> DataFrame:
         return read_store_listing(self.spark, self.path("trip_files"))

@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon.fleets import CLEAN_SCHEMA, DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR, ENRICHED_SCHEMA, LOOKUP_SCHEMA
-from cabcarbon.fleets import MONTH_KEYS, RAW_SCHEMA, fleets as resolve_fleets
+from cabcarbon.fleets import RAW_SCHEMA, fleets as resolve_fleets
 from cabcarbon.operators import cleaning, enrich, reports
+from cabcarbon.plans import jobs
 from cabcarbon.plans.landing import Landing
 from cabcarbon.plans.tables import fleet_count_metrics, read_table, replace_table
-from cabcarbon.sources.trips import check_no_gaps
 
 log = logging.getLogger("cabcarbon")
 
@@ -51,14 +51,19 @@ def run_all_stages(
     fleets=None,
     first_year: int = DEFAULT_FIRST_YEAR,
     last_year: int = DEFAULT_LAST_YEAR,
-    allow_gaps: bool = True,
+    allow_gaps: bool | None = None,
+    trip_files: str | None = None,
+    factor_list: str | None = None,
 ) -> DataFrame:
-    """Run load, factor load, clean, enrich and report; return the long report table."""
+    """Run load, factor load, clean, enrich and report; return the long report table.
+
+    The landing folder's tables are the input, unless ``trip_files`` names a folder of
+    monthly files or ``factor_list`` a CSV or Parquet file to read instead.
+    """
     fs = resolve_fleets(fleets)
-    labels = [f.cab_type for f in fs]
     paths = LayerPaths(out_root)
-    land = Landing(spark, landing_dir, fleets=fs, first_year=first_year, last_year=last_year)
-    counts: dict[str, dict] = {}
+    land = Landing(spark, landing_dir, fleets=fs, first_year=first_year, last_year=last_year,
+                   trip_files=trip_files, factor_list=factor_list, allow_gaps=allow_gaps)
 
     def stage(name, fn):
         try:
@@ -68,32 +73,19 @@ def run_all_stages(
             raise StageFailed(name, exc) from exc
 
     def load_raw():
-        raw = land.raw()
-        if not allow_gaps:
-            check_no_gaps(raw, fs, first_year, last_year)
-        raw = raw.hint("rebalance", *MONTH_KEYS)
-        counts["raw"] = replace_table(raw.select(*RAW_SCHEMA.fieldNames()), paths.raw,
-                                      partition_by=["cab_type", "source_year", "source_month"],
-                                      metrics=fleet_count_metrics(raw, labels), name="raw_trips")
+        jobs.store_raw_trips(land.raw(), paths.raw, fs)
 
     def load_lookup():
-        counts["lookup"] = replace_table(land.lookup(), paths.lookup, name="vehicle_emissions")
+        replace_table(land.lookup(), paths.lookup, name="vehicle_emissions")
 
     def clean():
-        raw = read_table(spark, paths.raw, RAW_SCHEMA)
-        cleaned = cleaning.clean_trips(raw, land.rules)
-        counts["clean"] = replace_table(cleaned, paths.clean, partition_by=["cab_type"],
-                                        metrics=fleet_count_metrics(cleaned, labels), name="clean_trips")
-        stored = read_table(spark, paths.clean, CLEAN_SCHEMA)
-        for row in cleaning.violation_counts(stored, fs, land.rules).collect():
-            log.info("post-clean checks %s", row.asDict())
+        jobs.store_clean_trips(cleaning.clean_trips(read_table(spark, paths.raw, RAW_SCHEMA), land.rules), paths.clean, fs)
 
     def enrich_stage():
         stored = read_table(spark, paths.clean, CLEAN_SCHEMA)
-        lookup = read_table(spark, paths.lookup, LOOKUP_SCHEMA)
-        enriched = enrich.enrich_trips(stored, lookup, fs)
-        counts["enriched"] = replace_table(enriched, paths.enriched, partition_by=["cab_type"],
-                                           metrics=fleet_count_metrics(enriched, labels), name="enriched_trips")
+        enriched = enrich.enrich_trips(stored, read_table(spark, paths.lookup, LOOKUP_SCHEMA), fs)
+        replace_table(enriched, paths.enriched, partition_by=["cab_type"],
+                      metrics=fleet_count_metrics(enriched, [f.cab_type for f in fs]), name="enriched_trips")
 
     def report():
         enriched = read_table(spark, paths.enriched, ENRICHED_SCHEMA)
@@ -104,7 +96,4 @@ def run_all_stages(
     stage("load_emission_factors", load_lookup)
     stage("clean_trips", clean)
     stage("enrich_trips", enrich_stage)
-    result = stage("emissions_report", report)
-    for layer, c in counts.items():
-        log.info("layer %s rows: %s", layer, c)
-    return result
+    return stage("emissions_report", report)

@@ -20,19 +20,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabcarbon.fleets import CLEAN_SCHEMA
+from cabcarbon.functions.trip_columns import calendar_month, calendar_year
+
 log = logging.getLogger("cabcarbon")
 
 
-def _partition_overwrite_dynamic(spark: SparkSession):
-    class _Ctx:
-        def __enter__(self):
-            self.old = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+#: Partitions of the stored clean table, so that a merge reads only the months of its batch.
+CLEAN_PARTITIONS = ("cab_type", "pickup_month")
+CLEAN_TABLE_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("pickup_month", T.IntegerType())])
 
-        def __exit__(self, *exc):
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
 
-    return _Ctx()
+def with_pickup_month(trips: DataFrame) -> DataFrame:
+    """Add ``pickup_month``, the calendar month of the pickup as a number such as 202407."""
+    month = calendar_year("pickup_ts") * 100 + calendar_month("pickup_ts")
+    return trips.withColumn("pickup_month", month.cast("int"))
 
 
 def fleet_count_metrics(df: DataFrame, cab_types: list[str]) -> list[Column]:
@@ -75,11 +77,9 @@ def append_partitions(
     (re)written and every other partition is left untouched.  Rows are
     clustered by partition first, so that each gets few files.
     """
-    spark = df.sparkSession
     obs = Observation(f"{name}_append")
     out = df.hint("rebalance", *partition_by).observe(obs, *(metrics or [F.count(F.lit(1)).alias("rows")]))
-    with _partition_overwrite_dynamic(spark):
-        out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     result = dict(obs.get)
     log.info("added partitions to %s at %s: %s", name, path, result)
     return result

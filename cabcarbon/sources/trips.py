@@ -33,8 +33,8 @@ from cabcarbon.fleets import (
 )
 
 # Monthly file name at the end of a path; a month that Spark wrote as a
-# folder of part files (``yellow_tripdata_2019-07.parquet/part-0.parquet``)
-# is named by its folder.
+# folder of part files (``yellow_tripdata_2019-07.parquet/part-0.parquet``,
+# or a partition ``source_file=yellow_tripdata_2019-07.parquet``) is named by its folder.
 FILE_NAME_PATTERN = r"([a-z]+)_tripdata_(\d{4})-(\d{2})\.parquet(?:/[^/]+)?$"
 
 
@@ -168,6 +168,11 @@ def check_no_gaps(raw: DataFrame, fleets: tuple[Fleet, ...], first_year: int, la
 # --- monthly files -------------------------------------------------------------------------
 
 
+def monthly_file_of(path: Column, f: Fleet) -> Column:
+    """Name of the fleet's monthly file that a path belongs to, empty for other paths."""
+    return F.regexp_extract(path, rf"[/=]({f.file_prefix}\d{{4}}-\d{{2}}\.parquet)(?:/[^/]+)?\z", 1)
+
+
 def list_monthly_files(spark: SparkSession, root: str, fleet: str | Fleet) -> DataFrame:
     """List a fleet's monthly files under ``root`` as (path, file_name, source_year, source_month).
 
@@ -183,7 +188,7 @@ def list_monthly_files(spark: SparkSession, root: str, fleet: str | Fleet) -> Da
         .load(root)
         .select("path")
     )
-    name = F.regexp_extract("path", rf"/({f.file_prefix}\d{{4}}-\d{{2}}\.parquet)(?:/[^/]+)?\z", 1)
+    name = monthly_file_of(F.col("path"), f)
     return files.select(
         F.col("path"),
         name.alias("file_name"),

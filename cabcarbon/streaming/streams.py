@@ -2,12 +2,11 @@
 
 * :func:`start_trip_file_ingest`: monthly trip files arriving in per-fleet
   source folders become rows of the raw table.  The file source remembers
-  which files it has read, and the file sink commits each micro-batch in its
-  metadata log, so a stop and restart neither loses nor repeats a file.
-* :func:`start_clean_stream`: the raw table as a stream, cleaned and
-  deduplicated across the whole stream.  Deduplication keeps every trip key
-  seen in the state store (RocksDB, spread over the shuffle partitions by
-  key), with no watermark: a copy arriving years later is still removed.
+  which files it has seen, and a batch replaces whole months, so a stop and
+  restart neither loses nor repeats a file.
+* :func:`start_clean_stream`: the raw table as a stream, cleaned and merged
+  into the clean table batch by batch: a copy arriving years later is still
+  removed, and no state grows with the number of trips.
 * :func:`start_enrich_stream`: clean trips joined to the static factor list.
 * :func:`start_monthly_totals_stream` and :func:`start_daily_totals_stream`:
   running aggregates whose full, small result replaces the stored table on
@@ -19,16 +18,19 @@ store so that a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cabcarbon.fleets import CLEAN_SCHEMA, ENRICHED_SCHEMA, MONTH_KEYS, RAW_SCHEMA, TRIP_KEY
-from cabcarbon.fleets import fleet as resolve_fleet, fleets as resolve_fleets
-from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules, is_valid
+from cabcarbon.fleets import CLEAN_SCHEMA, ENRICHED_SCHEMA, MONTH_KEYS, RAW_SCHEMA
+from cabcarbon.fleets import fleet as resolve_fleet
+from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules
 from cabcarbon.operators.enrich import MAX_BROADCAST_FACTOR_ROWS, enrich_trips
-from cabcarbon.sources.trips import canonical_projection, file_month, file_year
+from cabcarbon.plans.incremental import merge_clean_trips
+from cabcarbon.plans.tables import CLEAN_TABLE_SCHEMA, append_partitions
+from cabcarbon.sources.trips import MonthlyFileSource, monthly_file_of, union_fleets
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -46,35 +48,22 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def trip_file_stream(
-    spark: SparkSession,
-    source_dir: str,
-    fleet,
-    file_schema: T.StructType,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """A fleet's monthly files under ``source_dir`` as a stream of raw rows.
+def trip_file_stream(spark: SparkSession, source_dir: str, fleet, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``(cab_type, file_name)`` of a fleet's monthly files as they arrive under ``source_dir``.
 
-    ``file_schema`` is the physical schema of the fleet's files; the stream
-    casts it to the canonical types by name.  ``source_year`` and
-    ``source_month`` come from each file's name (or the folder a month was
-    written as).
+    Only the files' paths are streamed, never their contents.
     """
     f = resolve_fleet(fleet)
     reader = (
-        spark.readStream.schema(file_schema)
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.parquet(source_dir)
-    path = F.col("_metadata.file_path")
-    return files.select(
-        *canonical_projection(files, f),
-        file_year(path).alias("source_year"),
-        file_month(path).alias("source_month"),
-    ).where(F.col("source_year").isNotNull())
+    name = monthly_file_of(F.col("path"), f)
+    return reader.load(source_dir).select(F.lit(f.cab_type).alias("cab_type"), name.alias("file_name")).where("file_name != ''")
 
 
 def start_trip_file_ingest(
@@ -88,25 +77,28 @@ def start_trip_file_ingest(
 ) -> StreamingQuery:
     """Stream the fleets' arriving files into the raw table, partitioned by fleet and file month.
 
-    ``sources`` maps a fleet to ``(source_dir, file_schema)``.  All fleets
-    run in one query (a union of per-fleet file streams) with one file sink,
-    whose metadata log makes each file's rows appear exactly once.
+    ``sources`` maps a fleet to the folder its files arrive in.  Each batch reads
+    the months that got files with the batch reader, so files may differ in their column types,
+    and rewrites these months' partitions from all their files.  A batch that is
+    repeated after a failure therefore writes the same rows again.
     """
-    streams = [
-        trip_file_stream(spark, src, f, schema, max_files_per_trigger)
-        for f, (src, schema) in ((resolve_fleet(k), v) for k, v in sources.items())
-    ]
-    rows = streams[0]
-    for s in streams[1:]:
-        rows = rows.unionByName(s)
-    writer = (
-        rows.select(*RAW_SCHEMA.fieldNames())
-        .writeStream.format("parquet")
-        .partitionBy(*MONTH_KEYS)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+    folders = {resolve_fleet(f): folder for f, folder in sources.items()}
+    arriving = reduce(
+        DataFrame.union, [trip_file_stream(spark, folder, f, max_files_per_trigger) for f, folder in folders.items()]
     )
-    return _trigger(writer, available_now, interval).start(raw_table_path)
+
+    def load_months(batch: DataFrame, batch_id: int) -> None:
+        names = batch.distinct().collect()  # at most one per fleet and month
+        frames = []
+        for f, folder in folders.items():
+            of_fleet = [r.file_name for r in names if r.cab_type == f.cab_type]
+            if of_fleet:
+                frames.append(MonthlyFileSource(batch.sparkSession, folder).read_files(f, of_fleet))
+        if frames:
+            append_partitions(union_fleets(frames), raw_table_path, list(MONTH_KEYS), name="raw_trips")
+
+    writer = arriving.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(load_months)
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_clean_stream(
@@ -118,17 +110,19 @@ def start_clean_stream(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Clean raw rows as they arrive; each distinct valid trip is emitted once, ever."""
-    use_rocksdb_state(spark)
-    raw = spark.readStream.schema(RAW_SCHEMA).parquet(raw_table_path)
-    clean = raw.where(is_valid(rules)).select(*TRIP_KEY).dropDuplicates(list(TRIP_KEY))
-    writer = (
-        clean.writeStream.format("parquet")
-        .partitionBy("cab_type")
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start(clean_table_path)
+    """Clean raw rows as they arrive; each distinct valid trip is stored once, ever.
+
+    Every batch is merged into the clean table, so the table itself tells which trips are known and the
+    stream keeps no state.  A month of the raw table may be rewritten after its
+    files were listed; the missing files are skipped, as the new ones hold the same rows and are read too.
+    """
+    raw = spark.readStream.schema(RAW_SCHEMA).option("ignoreMissingFiles", "true").parquet(raw_table_path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_clean_trips(batch.sparkSession, clean_table_path, batch, rules)
+
+    writer = raw.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_enrich_stream(
@@ -147,7 +141,7 @@ def start_enrich_stream(
     The join is that of the batch job: few matching factor rows are broadcast to
     every micro-batch, many are joined by salted keys.
     """
-    clean = spark.readStream.schema(CLEAN_SCHEMA).parquet(clean_table_path)
+    clean = spark.readStream.schema(CLEAN_TABLE_SCHEMA).parquet(clean_table_path).select(*CLEAN_SCHEMA.fieldNames())
     writer = (
         enrich_trips(clean, lookup, fleets, max_broadcast_rows)
         .writeStream.format("parquet")

@@ -42,6 +42,7 @@ LAYERED = {
     "trip_co2_histogram": (jobs.trip_co2_histogram, analytics.TRIP_CO2_HISTOGRAM_SQL),
     "duration_profile": (jobs.duration_profile, analytics.DURATION_PROFILE_SQL),
     "co2_per_passenger_mile": (jobs.co2_per_passenger_mile, analytics.CO2_PER_PASSENGER_MILE_SQL),
+    "zone_pair_speed_outliers": (jobs.zone_pair_speed_outliers, analytics.ZONE_PAIR_SPEED_OUTLIERS_SQL),
     "duplicate_trip_summary": (jobs.duplicate_trip_summary, audit.DUPLICATE_TRIP_SUMMARY_SQL),
     "out_of_period_trips": (jobs.out_of_period_trips, audit.OUT_OF_PERIOD_TRIPS_SQL),
     "month_coverage": (jobs.month_coverage, audit.MONTH_COVERAGE_SQL),

@@ -171,3 +171,58 @@ def test_raw_write_with_month_clustering_keeps_rows(spark, edge_raw):
     jobs.store_raw_trips(edge_raw, f"{work}/raw", files_per_month=2)
     stored = sorted(repr(tuple(r)) for r in read_table(spark, f"{work}/raw", RAW_SCHEMA).collect())
     assert stored == sorted(repr(tuple(r)) for r in edge_raw.collect())
+
+
+def _monthly_files(spark, folder, drift):
+    """The sf0.001 record tables split into monthly files; ``drift`` changes column types in the files of even months."""
+    for fleet in ("yellow", "green"):
+        records = spark.read.parquet(f"{data_root()}/sf0.001/{fleet}_trips.parquet")
+        even = F.substring("source_file", -9, 1).cast("int") % 2 == 0
+        for part, types in ((records.where(~even), {}), (records.where(even), drift)):
+            changed = part.select(*[F.col(c).cast(types[c]).alias(c) if c in types else c for c in part.columns])
+            changed.repartition("source_file").write.mode("append").partitionBy("source_file").parquet(f"{folder}/{fleet}")
+
+
+DRIFT = {"passenger_count": "bigint", "PULocationID": "int", "fare_amount": "float"}
+
+
+def test_whole_run_from_monthly_files_and_csv_equals_that_from_tables(spark):
+    from cabcarbon.plans.pipeline import StageFailed, run_all_stages
+
+    work, tables = new_work_dir(spark, "test_files"), f"{data_root()}/sf0.001"
+    _monthly_files(spark, f"{work}/files", {k: v for k, v in DRIFT.items() if k != "fare_amount"})
+    factors = spark.read.parquet(f"{tables}/vehicle_emissions.parquet")
+    factors.select(*reversed(factors.columns)).coalesce(1).write.csv(f"{work}/factors.csv", header=True)
+    given = {"trip_files": f"{work}/files", "factor_list": f"{work}/factors.csv"}
+    got = run_all_stages(spark, tables, f"{work}/a", allow_gaps=True, **given).collect()
+    want = run_all_stages(spark, tables, f"{work}/b").collect()
+    assert len(got) == len(want) > 0
+    for g, w in zip(sorted(map(tuple, got)), sorted(map(tuple, want))):
+        assert g[:-1] == w[:-1] and g[-1] == pytest.approx(w[-1])
+    with pytest.raises(StageFailed, match="no file"):
+        run_all_stages(spark, tables, f"{work}/c", **given)
+
+
+def test_stream_reads_files_of_differing_types_once(spark):
+    work = new_work_dir(spark, "test_drift")
+    _monthly_files(spark, f"{work}/files", DRIFT)
+    sources = {fleet: f"{work}/files/{fleet}" for fleet in ("yellow", "green")}
+    for _ in range(2):
+        streams.run_to_end(
+            streams.start_trip_file_ingest(spark, sources, f"{work}/raw", f"{work}/ck", max_files_per_trigger=90)
+        )
+    loaded = read_table(spark, f"{work}/raw", RAW_SCHEMA)
+    expected = jobs.load_raw_trips(spark, f"{data_root()}/sf0.001")
+    keys = ["cab_type", "source_year", "source_month", "pickup_ts", "trip_distance", "pu_location_id"]
+    assert loaded.count() == expected.count()
+    assert loaded.select(keys).exceptAll(expected.select(keys)).isEmpty()
+
+
+def test_merge_reads_only_the_months_of_its_batch(spark, edge_raw):
+    path = new_work_dir(spark, "test_prune") + "/clean"
+    jobs.store_clean_trips(cleaning.clean_trips(edge_raw), path)
+    batch = edge_raw.where("month(pickup_ts) = 3")
+    new = incremental.new_clean_trips(spark, path, cleaning.clean_trips(batch), batch)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "202403" in filters and "202401" not in filters

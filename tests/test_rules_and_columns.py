@@ -1,11 +1,12 @@
 """Cleaning rules and trip columns on hand-worked edge rows, in two session time zones."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from cabcarbon.fleets import LOOKUP_SCHEMA, RAW_SCHEMA
+from cabcarbon.fleets import CLEAN_SCHEMA, LOOKUP_SCHEMA, RAW_SCHEMA
 from cabcarbon.functions.rules import SECONDS_RULES
 from cabcarbon.operators import cleaning, enrich, reports
 from cabcarbon.plans.tables import read_table, replace_table
@@ -146,3 +147,17 @@ def test_quarantine_without_rejected_rows_is_empty(spark, tmp_path):
     rejected = cleaning.quarantine_rejected_trips(clean)
     replace_table(rejected, str(tmp_path / "q"), partition_by=["cab_type", "reason"], name="q")
     assert read_table(spark, str(tmp_path / "q"), rejected.schema).collect() == []
+
+
+def test_zone_pairs_with_implausible_speed(spark):
+    from cabcarbon.operators.analytics import zone_pair_speed_outliers
+
+    # Made-up trips: (zones, minutes, miles); pair (1, 2) is too fast on the whole, (3, 3) too slow.
+    trips = [(1, 2, 30, 40.0), (1, 2, 30, 30.0), (3, 3, 60, 1.0), (3, 3, 120, 2.0), (4, 5, 30, 10.0), (4, 5, 1, 10.0),
+             (6, 7, 1, 50.0), (8, 8, 0, 9.0), (8, 8, 0, 9.0)]
+    start = dt.datetime(2024, 5, 1, 9)
+    rows = [("GREEN", start, start + dt.timedelta(minutes=m), 1.0, d, 1.0, 1.0, a, b) for a, b, m, d in trips]
+    got = zone_pair_speed_outliers(spark.createDataFrame(rows, CLEAN_SCHEMA)).collect()
+    assert {(r.pu_location_id, r.do_location_id, r.trips, r.mean_mph, r.outlier) for r in got} == {
+        (1, 2, 2, 70.0, "fast"), (3, 3, 2, 1.0, "slow"),
+    }
