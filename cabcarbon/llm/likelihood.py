@@ -36,6 +36,7 @@ from cabcarbon.llm.texts import checkpointed, per_text, plain_words, stored, tex
 FREQUENT_WORDS = 200_000
 MAX_LANGUAGES = 8
 DISCOUNT = 0.75
+RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _WORDS_HELD = 400_000
 _LEVELS_PER_DOUBLING = 8
 
@@ -120,6 +121,7 @@ def score_texts(
 ) -> DataFrame:
     """The other columns of ``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
+    These replace earlier columns of the same names.
     Learns from the rows where ``training`` is true.  ``base_score`` is the log10
     probability under word counts with 0.5 added to each, for comparison;
     ``score`` is that of the lattice model.  ``model_file`` is a SentencePiece
@@ -175,7 +177,7 @@ def score_texts(
     frequent = words.where(level >= F.lit(least)).select("word", *terms).toArrow()
     rare_words = words.where(level < F.lit(least)).select("word", *terms)
 
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c != text and c not in RESULTS]
     read = docs.select(
         F.struct(*others).alias("row"), F.monotonically_increasing_id().alias("id"), _sum_frequent(frequent)(text).alias("s")
     )

@@ -103,7 +103,8 @@ def place_records(records: DataFrame, slot: str, slot_map: SlotMap, rows: list[i
     """``records`` with their ``shard`` and their ``position`` in it, from 0 without gaps.
 
     ``rows`` are the records per slot.  The slots of a shard follow one another,
-    so only the records of one slot are ever sorted together.
+    so only the records of one slot are ever sorted together.  Earlier columns
+    of these two names are replaced.
     """
     starts, filled = [], dict.fromkeys(slot_map.shards, 0)
     for s, shard in enumerate(slot_map.shards):
@@ -113,6 +114,7 @@ def place_records(records: DataFrame, slot: str, slot_map: SlotMap, rows: list[i
     place = F.row_number().over(Window.partitionBy(slot).orderBy(*order))
     return (
         records.withColumn("_place", place)
+        .drop("shard")
         .join(F.broadcast(table), F.col(slot) == F.col("_slot"))
         .withColumn("position", F.col("_start") + F.col("_place") - 1)
         .drop("_slot", "_start", "_place")
