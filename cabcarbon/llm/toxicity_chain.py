@@ -16,8 +16,7 @@ id, which bounds what reaches the driver; all texts are scored, whole.
 Defined results: a null text has no words and is scored as such.  Rows with a null
 label do not train that category.  A category without both positive and negative
 rows in every training part has the share of its positive rows as constant
-probability, and is flagged for none.  Labels without an id are not used; if documents
-share a labelled id, the smallest text stands for it in training.
+probability, and is flagged for none.  Labels without an id are not used.
 """
 
 from __future__ import annotations
@@ -165,10 +164,9 @@ def train_chain(
     share = min(1.0, max_rows / max(1, labels.count()))
     drawn = F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(share * 1_000_000)
     chosen = labels.where(drawn & F.col(doc_id).isNotNull()).select(doc_id, *[F.col(c).cast("double").alias(c) for c in categories])
-    labelled = docs.select(doc_id, text).join(F.broadcast(chosen.distinct()), doc_id)
     words = per_text(lambda: distinct_words, "array<binary>", pa.list_(pa.binary()))
     texts = stored(
-        labelled.groupBy(doc_id, *categories).agg(F.min(text).alias(text)).select(
+        docs.select(doc_id, text).join(F.broadcast(chosen), doc_id).select(
             F.xxhash64(F.lit("order"), doc_id).alias("order"), words(text).alias("words"), *categories
         ),
         "labelled-words",
