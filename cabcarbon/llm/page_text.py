@@ -29,8 +29,8 @@ _TOKEN = re.compile(
     r"""|<[!?/][^>]*>?|(?P<text>[^<]+|<)""",
     re.S,
 )
-_HIDDEN_STYLE = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|\bstyle\s*=[^>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_QUOTED_VALUE = re.compile(r"""(?<!style)(\s*=\s*)("[^"]*"|'[^']*')""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title xmp iframe noembed noframes noscript template".split())
 _UNSEEN = set("head script style title template noscript iframe noembed noframes datalist audio video canvas object svg".split())
@@ -54,6 +54,25 @@ class Element:
         self.tag, self.children = tag, []
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether the ``hidden`` attribute or the ``style`` of a tag keeps its element from view.
+
+    As in browsers, the first of repeated attributes counts, and a ``display`` in the
+    style overrides ``hidden``.  Text that is hidden only until it is searched for counts as visible.
+    """
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        quoted = value[:1] in ("'", '"') and value[-1] == value[0]
+        values.setdefault(name.lower(), html.unescape(value[1:-1] if quoted else value))
+    style = {"display": "none"} if values.get("hidden", "until-found").lower() != "until-found" else {}
+    declarations = _STYLE_COMMENT.sub("", values.get("style", "")).lower().split(";")
+    for declaration in sorted(declarations, key=lambda d: "!" in d):  # important ones win
+        name, _, value = declaration.partition(":")
+        if value := value.partition("!")[0].strip():
+            style[name.strip()] = value
+    return style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 def build_tree(page: str) -> Element:
     """The visible elements of a page; text is held as strings among the children."""
     root = Element("body")
@@ -82,7 +101,7 @@ def build_tree(page: str) -> Element:
         if tag in _ENDS:
             close(*_ENDS[tag])
         element = Element(tag)
-        unseen = tag in _UNSEEN or _HIDDEN_STYLE.search(_QUOTED_VALUE.sub(r"\1", token["rest"]))
+        unseen = tag in _UNSEEN or is_hidden(token["rest"])
         if not unseen:
             open_elements[-1].children.append(element)
         if tag in _RAW:

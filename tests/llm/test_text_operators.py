@@ -154,6 +154,29 @@ def test_page_layout():
     assert deep.startswith("kept")
 
 
+@pytest.mark.parametrize(
+    "attributes, shown",
+    [
+        ('style="overflow:hidden"', True),
+        ('aria-hidden="false"', True),
+        ('aria-hidden="true"', True),
+        ("class=hidden", True),
+        ("data-style='display:none'", True),
+        ("hidden='until-found'", True),
+        ("hidden style='display:flex'", True),
+        ('style="display:none; display:block"', True),
+        ("hidden", False),
+        ('class="a" HIDDEN=""', False),
+        ('style="color:red; Display : None"', False),
+        ("style=visibility:hidden", False),
+        ('style="display:none !important; display:block"', False),
+    ],
+)
+def test_only_hidden_elements_are_left_out(attributes, shown):
+    text = page_text.render(page_text.build_tree(f"<p>first<div {attributes}>inside</div>last"))
+    assert text.split() == (["first", "inside", "last"] if shown else ["first", "last"])
+
+
 def test_chain_flags_insults(spark):
     # Made-up insults: "grobwort" and "flegelwort" mark the rude texts.
     rng = random.Random(4)
