@@ -1,7 +1,8 @@
 """Visible text of web pages, laid out as a reader sees it.
 
 A small tree builder follows the rules for implied tags: a new paragraph, list item,
-row or cell ends the open one, and stray end tags are ignored.  Elements that
+row or cell ends the open one, the first thing that belongs in the body ends the head,
+and stray end tags are ignored.  Elements that
 browsers do not show are left out with all they hold.  Rendering keeps the layout:
 blocks stand on lines of their own, paragraphs are set apart, list items have their
 bullet or number and indent, and table cells are aligned in columns.
@@ -34,6 +35,8 @@ _STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title xmp iframe noembed noframes noscript template".split())
 _UNSEEN = set("head script style title template noscript iframe noembed noframes datalist audio video canvas object svg".split())
+#: What may stand in a head; anything else ends it.
+_IN_HEAD = set("html base basefont bgsound link meta title noscript noframes style script template".split())
 _APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 _BLOCK = _APART | set(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hr html "
@@ -73,6 +76,11 @@ def is_hidden(attributes: str) -> bool:
     return style.get("display") == "none" or style.get("visibility") == "hidden"
 
 
+def _ends_itself(attributes: str) -> bool:
+    """Whether the tag ends in a slash that is not part of an attribute's value."""
+    return attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/")
+
+
 def build_tree(page: str) -> Element:
     """The visible elements of a page; text is held as strings among the children."""
     root = Element("body")
@@ -88,6 +96,10 @@ def build_tree(page: str) -> Element:
 
     while token := _TOKEN.match(page, at):
         at = token.end()
+        if open_elements[-1].tag == "head":
+            begun = token["tag"] and not token["end"] and token["tag"].lower() not in _IN_HEAD
+            if begun or (token["text"] and not token["text"].isspace()):
+                open_elements.pop()
         if token["text"]:
             open_elements[-1].children.append(html.unescape(token["text"]))
         if not token["tag"]:
@@ -96,6 +108,8 @@ def build_tree(page: str) -> Element:
         if token["end"]:
             close({tag}, set() if tag == "table" else {"table"})
             continue
+        if _ends_itself(token["rest"]) and (tag == "svg" or any(element.tag == "svg" for element in open_elements)):
+            continue  # only drawings have elements that end themselves
         if tag in _BLOCK:
             close({"p"}, {"table", "td", "th", "li"})
         if tag in _ENDS:

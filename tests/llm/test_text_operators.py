@@ -177,6 +177,21 @@ def test_only_hidden_elements_are_left_out(attributes, shown):
     assert text.split() == (["first", "inside", "last"] if shown else ["first", "last"])
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("<html><head><meta charset=utf-8><title>no</title><body><p>shown</body></html>", "shown"),
+        ("<head><title>no</title>\n<style>no</style><div>shown</div></head> too", "shown\ntoo"),
+        ("<head><title>no</title>shown", "shown"),
+        ("<p>before <svg/>after", "before after"),
+        ("<p>before <svg width=1><title/><path d='M0'/><text>no</text></svg>after", "before after"),
+        ("<p>before <svg class=a/>no</svg>after", "before after"),
+    ],
+)
+def test_head_and_drawings_end_where_browsers_end_them(page, expected):
+    assert page_text.render(page_text.build_tree(page)) == expected
+
+
 def test_chain_flags_insults(spark):
     # Made-up insults: "grobwort" and "flegelwort" mark the rude texts.
     rng = random.Random(4)
