@@ -81,13 +81,13 @@ def fit_pieces(words: DataFrame, model_file: str, rounds: int = 2) -> PieceLatti
 
 
 def _piece_probabilities(lattices: list[PieceLattice]) -> Column:
-    """The probability of the column ``word`` under each lattice, as an array."""
+    """The natural log of the probability of the column ``word`` under each lattice, as an array."""
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             words = text_bytes(column)
             logs = np.column_stack([lattice.log_probabilities(words) for lattice in lattices])
-            yield pa.array(list(np.exp(np.maximum(logs, -700))), pa.list_(pa.float64()))
+            yield pa.array(list(logs), pa.list_(pa.float64()))
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "array<double>").asNondeterministic()(F.col("word"))
@@ -157,14 +157,16 @@ def score_texts(
     n_part, kinds_part, kinds = totals[: len(parts)], totals[len(parts) : -1], totals[-1]
 
     def discounted(count: Column, n: int, n_kinds: int, rest: Column) -> Column:
-        return (F.greatest(count - DISCOUNT, F.lit(0.0)) + (DISCOUNT * n_kinds + 1) * rest) / F.lit(float(n + 1))
+        """Natural logs throughout: the probability of a long word is too small for a number."""
+        own, handed_on = count - DISCOUNT, rest + float(np.log(DISCOUNT * n_kinds + 1))
+        return F.when(own > 0, F.log(own + F.exp(handed_on))).otherwise(handed_on) - float(np.log(n + 1))
 
     def in_language(k: int) -> Column:
         overall = discounted(known, sum(n_part), kinds, F.col("pieces")[k])
         return discounted(F.col(f"n{k}"), n_part[k], kinds_part[k], overall)
 
     terms = [(known > 0).cast("double").alias("known"), F.log10(known + 0.5).alias("base")]
-    terms += [F.log10(in_language(k)).alias(f"term{k}") for k in parts]
+    terms += [(in_language(k) / float(np.log(10))).alias(f"term{k}") for k in parts]
     names = ["known", "base", *(f"term{k}" for k in parts)]
 
     level = F.floor(F.log2("n_all") * _LEVELS_PER_DOUBLING)

@@ -82,6 +82,16 @@ def test_text_scores(spark):
     assert likelihood.score_texts(docs.limit(0), "text", "lang", F.col("seen"), model).collect() == []
 
 
+def test_every_part_of_a_long_word_counts(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = [(0, "the cat sat on the mat", True), (1, "猫が座る" * 800, False), (2, "猫が座る" * 1600, False), (3, "q7x" * 6667, False)]
+    docs = spark.createDataFrame(rows, "id int, text string, seen boolean").withColumn("lang", F.lit("en"))
+    for frequent in (likelihood.FREQUENT_WORDS, 0):
+        score = {r.id: r.score for r in likelihood.score_texts(docs, "text", "lang", F.col("seen"), model, frequent).collect()}
+        assert score[2] == pytest.approx(2 * score[1], rel=0.01)
+        assert -math.inf < score[3] < -6667
+
+
 @pytest.mark.parametrize("spread", [3, 200])
 def test_search_equals_brute_force(spark, spread):
     rng = np.random.RandomState(1)
