@@ -18,9 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import sentencepiece
 
-MAX_PIECE_BYTES = 8
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CELLS = 1 << 18
+_CELLS = 1 << 16
 
 
 def vocabulary_pieces(model_file: str) -> tuple[dict[bytes, float], dict[bytes, float]]:
@@ -36,7 +35,7 @@ def vocabulary_pieces(model_file: str) -> tuple[dict[bytes, float], dict[bytes,
             continue
         piece = model.id_to_piece(number)
         text = piece.removeprefix("▁").encode()
-        if text and "▁" not in piece[1:] and text == text.lower() and len(text) <= MAX_PIECE_BYTES:
+        if text and "▁" not in piece[1:] and text == text.lower():
             (start if piece[0] == "▁" else inner)[text] = 1 / (1 - model.get_score(number))
     return start, inner
 
@@ -66,14 +65,15 @@ class PieceLattice:
             present = np.zeros(1 << 20, bool)
             present[hashes >> np.uint64(44)] = True
             self.tables.append((hashes[order], order + first, present))
+        self.lengths = sorted({1, *map(len, start), *map(len, inner)})
 
-    def _arcs(self, letters: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def _arcs(self, letters: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """``(length, word rows, start positions, piece numbers)`` of all pieces found in the words."""
         count, width = letters.shape
         sums = np.zeros((width + 1, count), np.uint64)
         for i in range(width):
             sums[i + 1] = sums[i] * _BASE + letters[:, i] + np.uint64(1)
-        for length in range(1, min(longest, width) + 1):
+        for length in self.lengths[: np.searchsorted(self.lengths, width, side="right")]:
             power = np.uint64(pow(int(_BASE), length, 1 << 64))
             found = sums[length:] - sums[: width + 1 - length] * power
             for (hashes, numbers, present), rows in zip(self.tables, (slice(0, 1), slice(1, None))):
@@ -85,38 +85,38 @@ class PieceLattice:
                 yield length, word[real], place[real], numbers[at[real]]
 
     def _forward(self, letters: np.ndarray):
+        """The lengths of the arcs, their weights by length, start and word, the arcs, and the log sums up to each position."""
         count, width = letters.shape
-        longest = min(MAX_PIECE_BYTES, width)
-        arcs = np.full((longest, width, count), -np.inf)
-        used = []
-        for length, word, place, number in self._arcs(letters.astype(np.uint64), longest):
-            arcs[length - 1, place, word] = self.logs[number]
-            used.append((length, word, place, number))
+        used = [arcs for arcs in self._arcs(letters.astype(np.uint64)) if len(arcs[1])]
+        lengths = np.unique([1, *(length for length, *_ in used)])
+        arcs = np.full((len(lengths), width, count), -np.inf)
+        for length, word, place, number in used:
+            arcs[np.searchsorted(lengths, length), place, word] = self.logs[number]
         ahead = np.full((width + 1, count), -np.inf)
         ahead[0] = 0
         for stop in range(1, width + 1):
-            lengths = np.arange(1, min(longest, stop) + 1)
-            ahead[stop] = _log_sum(ahead[stop - lengths] + arcs[lengths - 1, stop - lengths])
-        return arcs, used, ahead
+            fit = lengths[: np.searchsorted(lengths, stop, side="right")]
+            ahead[stop] = _log_sum(ahead[stop - fit] + arcs[np.arange(len(fit)), stop - fit])
+        return lengths, arcs, used, ahead
 
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
         """Natural log of each word's probability, summed over all segmentations."""
         out = np.full(len(words), -np.inf)
         for rows, letters in _by_length(words):
-            out[rows] = self._forward(letters)[2][-1] + self.logs[-1]
+            out[rows] = self._forward(letters)[-1][-1] + self.logs[-1]
         return out
 
     def expected_uses(self, words: list[bytes]) -> np.ndarray:
         """Expected number of uses of every piece, and of the word end, when each word occurs once."""
         uses = np.zeros(len(self.logs))
         for _, letters in _by_length(words):
-            arcs, used, ahead = self._forward(letters)
-            longest, width, count = arcs.shape
+            lengths, arcs, used, ahead = self._forward(letters)
+            _, width, count = arcs.shape
             behind = np.full((width + 1, count), -np.inf)
             behind[width] = 0
             for begin in range(width - 1, -1, -1):
-                lengths = np.arange(1, min(longest, width - begin) + 1)
-                behind[begin] = _log_sum(behind[begin + lengths] + arcs[lengths - 1, begin])
+                fit = lengths[: np.searchsorted(lengths, width - begin, side="right")]
+                behind[begin] = _log_sum(behind[begin + fit] + arcs[: len(fit), begin])
             for length, word, place, number in used:
                 share = ahead[place, word] + self.logs[number] + behind[place + length, word] - ahead[width, word]
                 uses += np.bincount(number, np.exp(share), len(uses))
@@ -137,7 +137,7 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     order = np.argsort(lengths, kind="stable")
     for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
         width = int(lengths[same[0]]) if len(same) else 0
-        step = max(1, _CELLS // max(width, 1) // MAX_PIECE_BYTES)
+        step = max(1, _CELLS // max(width, 1))
         for part in range(0, len(same) if width else 0, step):
             rows = same[part : part + step]
             letters = np.frombuffer(b"".join([words[i] for i in rows]), np.uint8)

@@ -60,6 +60,16 @@ def test_word_probability_sums_over_all_segmentations():
     assert lattice.expected_uses(words[:4])[-1] == 4
 
 
+def test_pieces_of_every_length_are_used():
+    start, inner = piece_lattice.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert b"information" in start and b"formation" in inner and "▁использова"[1:].encode() in start
+    lattice = piece_lattice.PieceLattice(list(start), list(inner), np.array([*start.values(), *inner.values(), 1.0]))
+    for first, later in ((b"information", []), (b"x", [b"formation"])):
+        numbers = [lattice.start.index(first), *(len(start) + lattice.inner.index(piece) for piece in later), -1]
+        whole = lattice.logs[numbers].sum()
+        assert lattice.log_probabilities([b"".join([first, *later])])[0] >= whole
+
+
 def test_text_scores(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["the cat sat on the mat", "The dog sat on the log", None, "", "the cat and the doglog", "the cat sat on the mat"]
