@@ -11,8 +11,9 @@ conversation and hash before the join, so a line that everybody writes or quotes
 adds one joined row per quotation, never pairs.  Threads are followed by doubling
 steps, so a chain of ``n`` answers takes about ``log2(n)`` rounds.
 
-Defined results: null and empty messages quote nothing and keep their text.  Quotations
-without an earlier original are removed from the text but link nothing.  Messages with
+Defined results: null and empty messages quote nothing and keep their text.  Marked lines
+without an earlier original link nothing.  They may be a message's own, such as code after
+a prompt, so they move from the text to ``unlinked`` with their marks.  Messages with
 a null conversation or turn open a thread of their own.  Repeated rows stay, with the same links.
 """
 
@@ -47,8 +48,20 @@ def without_quotes(text: str) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s*\n|\s+$", "")
 
 
+def unlinked_lines(text: str, linked: Column) -> Column:
+    """The marked lines of the text whose passage hash is not in ``linked``; lines of marks alone are left out."""
+    found = F.coalesce(linked, F.array().cast("array<long>"))
+    lines = F.filter(
+        F.split(F.col(text), "\n"), lambda line: (quote_level(line) > 0) & ~F.array_contains(found, passage_hash(_body(line)))
+    )
+    return F.array_join(lines, "\n")
+
+
 def answered_messages(messages: DataFrame, conversation: str, turn: str, text: str) -> DataFrame:
-    """``(conversation, turn, parent, n_linked)`` for every message that quotes an earlier one."""
+    """``(conversation, turn, parent, n_linked, linked)`` for every message that quotes an earlier one.
+
+    ``linked`` holds the hashes of the passages that have an earlier original.
+    """
     lines = messages.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.explode(F.split(F.col(text), "\n")).alias("line")
     )
@@ -59,9 +72,12 @@ def answered_messages(messages: DataFrame, conversation: str, turn: str, text: s
     passages = checkpointed(passages)
     originals = passages.where("level = 0").groupBy("conversation", "hash").agg(F.min("turn").alias("source"))
     quoted = passages.where("level > 0").join(originals, ["conversation", "hash"]).where("source < turn")
-    by_source = quoted.groupBy("conversation", "turn", "level", "source").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    by_source = quoted.groupBy("conversation", "turn", "level", "source").agg(
+        F.sum("size").alias("size"), F.count("*").alias("n"), F.collect_set("hash").alias("hashes")
+    )
     first = F.min_by("source", F.struct("level", -F.col("size"), -F.col("source")))
-    return by_source.groupBy("conversation", "turn").agg(first.alias("parent"), F.sum("n").alias("n_linked"))
+    linked = F.array_distinct(F.flatten(F.collect_list("hashes")))
+    return by_source.groupBy("conversation", "turn").agg(first.alias("parent"), F.sum("n").alias("n_linked"), linked.alias("linked"))
 
 
 def thread_roots(answers: DataFrame) -> DataFrame:
@@ -83,19 +99,19 @@ def thread_roots(answers: DataFrame) -> DataFrame:
 
 
 def link_threads(messages: DataFrame, conversation: str, turn: str, text: str) -> DataFrame:
-    """``messages`` without quotes, with ``parent``, ``root``, ``depth`` and ``n_linked`` quotations.
+    """``messages`` without quotes, with ``parent``, ``root``, ``depth``, ``n_linked`` quotations and ``unlinked`` lines.
 
     Ordered by conversation, ``root``, ``depth`` and turn, every answer follows the message it answers.
     """
     answers = checkpointed(answered_messages(messages, conversation, turn, text))
     links = answers.join(thread_roots(answers), ["conversation", "turn"]).select(
-        F.col("conversation").alias("_c"), F.col("turn").alias("_t"), "parent", "root", "depth", "n_linked"
+        F.col("conversation").alias("_c"), F.col("turn").alias("_t"), "parent", "root", "depth", "n_linked", F.col("linked").alias("_linked")
     )
-    own = [c for c in messages.columns if c not in (text, "parent", "root", "depth", "n_linked")]
-    joined = messages.select(*own, without_quotes(text).alias(text)).join(
+    own = [c for c in messages.columns if c not in (text, "parent", "root", "depth", "n_linked", "unlinked")]
+    joined = messages.select(*own, text).join(
         checkpointed(links), (F.col(conversation) == F.col("_c")) & (F.col(turn) == F.col("_t")), "left"
     )
     return joined.select(
-        *own, text, "parent", F.coalesce("root", turn).alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),
-        F.coalesce("n_linked", F.lit(0)).cast("long").alias("n_linked"),
+        *own, without_quotes(text).alias(text), "parent", F.coalesce("root", turn).alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),
+        F.coalesce("n_linked", F.lit(0)).cast("long").alias("n_linked"), unlinked_lines(text, F.col("_linked")).alias("unlinked"),
     )

@@ -240,3 +240,16 @@ def test_threads_follow_quotations(spark):
         (1, 3): ("Which?", 0, 0, 1), (1, 4): ("Eh?", None, 4, 0), (1, 5): (None, None, 5, 0), (None, 1): ("No", None, 1, 0),
         (2, 0): ("Yes.", None, 0, 0),
     }
+
+
+def test_marked_lines_that_quote_nothing_are_kept(spark):
+    # Made-up messages.
+    asked, answered = "How do I install it?", "> how do I install it?\n>\nLike this:\n> npm install\n>>> x = 1\nDone"
+    table = spark.createDataFrame([(1, 0, asked), (1, 1, answered), (None, 1, "> alone"), (2, 0, None)], "c long, t long, body string")
+    got = {(r.c, r.t): (r.body, r.n_linked, r.unlinked) for r in quote_linking.link_threads(table, "c", "t", "body").collect()}
+    assert got == {
+        (1, 0): (asked, 0, ""),
+        (1, 1): ("Like this:\nDone", 1, "> npm install\n>>> x = 1"),
+        (None, 1): ("", 0, "> alone"),
+        (2, 0): (None, 0, None),
+    }
