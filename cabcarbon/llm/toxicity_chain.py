@@ -6,7 +6,7 @@ For training, those probabilities come from models that were fitted without the
 in question (out-of-fold), so later models learn how far earlier ones can be trusted.
 The same out-of-fold probabilities set each category's threshold, at the best F1.
 
-Features are exact words, the ``VOCABULARY`` most widespread of the labelled texts, not
+Features are exact words, all that at least ``LEAST_TEXTS`` labelled texts hold, not
 hashes: among millions of rare words, shared hash cells would mark clean texts.
 
 Each word counts by how unevenly the classes use it, which keeps rare words from being
@@ -34,7 +34,7 @@ from cabcarbon.llm.texts import per_text, stored
 
 MAX_ROWS = 20_000
 FOLDS = 3
-VOCABULARY = 1 << 16
+LEAST_TEXTS = 5
 
 _SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -171,8 +171,8 @@ def train_chain(
         ),
         "labelled-words",
     )
-    spread = texts.select(F.explode("words").alias("word")).groupBy("word").count().where("count >= 5")
-    vocabulary = spread.orderBy(F.desc("count"), "word").limit(VOCABULARY).toArrow().column("word").to_pylist()
+    spread = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= LEAST_TEXTS)
+    vocabulary = spread.orderBy(F.desc("count"), "word").toArrow().column("word").to_pylist()
     numbered = texts.select("order", _word_numbers(vocabulary)("words").alias("numbers"), *categories)
     table = numbered.toArrow().sort_by("order").combine_chunks()
     numbers = pa.concat_arrays(table["numbers"].chunks or [pa.array([], pa.list_(pa.int32()))])

@@ -226,6 +226,15 @@ def test_chain_flags_insults(spark):
     assert not docs.select(toxicity_chain.toxicity("t", *untrained).alias("f")).first().f.rude
 
 
+def test_seldom_used_insults_count_among_many_words(spark):
+    # Made-up texts with a made-up insult, "grobwort".
+    common = " ".join(f"w{n}" for n in range(70_000))
+    docs = spark.createDataFrame([(i, common + " grobwort" * (i % 2)) for i in range(12)], "id long, text string")
+    labels = docs.select("id", (F.col("id") % 2).alias("rude"))
+    vocabulary, _ = toxicity_chain.train_chain(docs, "id", "text", labels, ["rude"])
+    assert len(vocabulary) == 70_001 and b"grobwort" in vocabulary
+
+
 def test_threads_follow_quotations(spark):
     # Made-up messages.
     rows = [(1, 0, "Shall we meet?\nBring  tea"), (1, 1, "> Shall we meet?\n\nYes."), (1, 2, ">> shall we meet?\n> Yes.\nFine"),
