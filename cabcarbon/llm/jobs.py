@@ -14,6 +14,7 @@ from cabcarbon.llm import (
     impact_search,
     language_mixture,
     likelihood,
+    merkle_manifest,
     page_text,
     source_mixing,
     toxicity_chain,
@@ -127,3 +128,24 @@ def slot_map_by_bytes(records: DataFrame) -> tuple[virtual_slots.SlotMap, list[i
     store = new_work_dir(spark, "slot-map")
     virtual_slots.SlotMap.balanced(sizes, N_SHARDS).save(spark, store)
     return virtual_slots.SlotMap.load(spark, store), rows
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf, path and root of every document, and whether a copy without its line breaks still leads to the root.
+
+    Every second document, by a hash of its id, is proven from such a damaged copy; the others from themselves.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    damaged = merkle_manifest.record_digest(*columns, F.replace("text", F.lit("\n"), F.lit("")))
+    leaves = read_table(spark, root, "documents").select(
+        "doc_id",
+        "source",
+        merkle_manifest.record_digest(*columns, "text").alias("leaf"),
+        F.when(id_remainder("doc_id", 2) == 0, damaged).alias("damaged"),
+    )
+    proven = merkle_manifest.merkle_manifest(leaves, F.col("leaf"), "source", "doc_id")
+    folded = merkle_manifest.folded_root(F.coalesce("damaged", "leaf"), "merkle.path")
+    return proven.select(
+        "doc_id", "leaf", "merkle.subroot", "merkle.root", merkle_manifest.path_digest("merkle.path").alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
