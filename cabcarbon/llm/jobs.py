@@ -5,7 +5,7 @@ Every job reads whole tables and returns one row per document, query or message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm import (
@@ -16,6 +16,7 @@ from cabcarbon.llm import (
     likelihood,
     merkle_manifest,
     page_text,
+    personal_data,
     source_mixing,
     toxicity_chain,
     virtual_slots,
@@ -149,3 +150,20 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "leaf", "merkle.subroot", "merkle.root", merkle_manifest.path_digest("merkle.path").alias("proof_sha256"),
         folded.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the confirmed spans, and the list of all spans."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"), "doc_id", "text")
+    confirmed = F.filter("spans", lambda span: span["confirmed"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["stop"])), ",")
+
+    counts = [
+        F.size(F.filter(confirmed, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(confirmed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
