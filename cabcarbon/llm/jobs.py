@@ -17,6 +17,7 @@ from cabcarbon.llm import (
     merkle_manifest,
     page_text,
     personal_data,
+    phrase_mining,
     source_mixing,
     toxicity_chain,
     virtual_slots,
@@ -167,3 +168,9 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(listed(confirmed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most, with their counts."""
+    docs = read_table(spark, root, "documents")
+    return phrase_mining.collocations(docs, "text", F.coalesce("lang", F.lit("und")))
