@@ -23,7 +23,16 @@ def duration_seconds(pickup: ColumnOrName = "pickup_ts", dropoff: ColumnOrName =
     Subtracting two ``timestamp_ntz`` values gives a day-time interval with no
     time-zone or daylight-saving shift; its decimal cast is exact seconds.
     """
-    return (_col(dropoff) - _col(pickup)).cast("decimal(20,6)").cast("double")
+    return duration_seconds_exact(pickup, dropoff).cast("double")
+
+
+def duration_seconds_exact(pickup: ColumnOrName, dropoff: ColumnOrName) -> Column:
+    return (_col(dropoff) - _col(pickup)).cast("decimal(20,6)")
+
+
+def wall_micros(ts: ColumnOrName) -> Column:
+    """A wall-clock time as microseconds since 1970, whatever the session's time zone."""
+    return (duration_seconds_exact(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts) * 1_000_000).cast("bigint")
 
 
 def hour_boundaries(pickup: ColumnOrName = "pickup_ts", dropoff: ColumnOrName = "dropoff_ts") -> Column:

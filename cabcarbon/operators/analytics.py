@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.fleets import YELLOW, GREEN
 from cabcarbon.functions.rules import duration_ok
-from cabcarbon.functions.trip_columns import calendar_month, calendar_year, duration_seconds
+from cabcarbon.functions.trip_columns import avg_mph, calendar_month, calendar_year, duration_seconds
 
 # Rank error of approximate quantiles, as a fraction of the group's trips.
 QUANTILE_ACCURACY = 10_000
@@ -229,25 +229,16 @@ def duration_profile(raw: DataFrame, bin_minutes: int = 5) -> DataFrame:
     return counts.withColumn("share", F.col("trips") / fleet_total)
 
 
-def zone_pair_speed_outliers(
-    clean: DataFrame, slowest: float = 2.0, fastest: float = 65.0, min_trips: int = 2
-) -> DataFrame:
-    """Zone pairs whose mean speed is implausible for a taxi, which points at faulty meters or zones.
+def zone_pair_speed_outliers(clean: DataFrame, slowest: float = 1.0, fastest: float = 65.0) -> DataFrame:
+    """Zone pairs whose mean speed is below ``slowest`` or above ``fastest`` mph, which points at faulty meters or zones.
 
-    The mean is total miles over total hours of the trips with a positive duration,
-    so long trips count more than short ones.  Pairs of fewer than ``min_trips`` such trips say too
-    little and are left out.  ``outlier`` is ``slow`` below ``slowest`` mph and ``fast`` above ``fastest``.
-    NULL zones form pairs of their own.
+    Each trip's speed counts equally; trips without a positive duration have none.  Both limits
+    are plausible themselves, one trip is enough, and NULL zones form pairs of their own.
     """
-    seconds = duration_seconds()
-    mean_mph = F.sum("trip_distance") / (F.sum(seconds) / 3600.0)
-    pairs = (
-        clean.where(seconds > 0)
-        .groupBy("cab_type", "pu_location_id", "do_location_id")
-        .agg(F.count(F.lit(1)).alias("trips"), mean_mph.alias("mean_mph"))
+    pairs = clean.groupBy("cab_type", "pu_location_id", "do_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.count(avg_mph()).alias("timed_trips"), F.avg(avg_mph()).alias("mean_mph")
     )
-    outlier = F.when(F.col("mean_mph") < slowest, "slow").when(F.col("mean_mph") > fastest, "fast")
-    return pairs.where(F.col("trips") >= min_trips).withColumn("outlier", outlier).where("outlier IS NOT NULL")
+    return pairs.where((F.col("mean_mph") < slowest) | (F.col("mean_mph") > fastest))
 
 
 def co2_per_passenger_mile(enriched: DataFrame) -> DataFrame:
@@ -369,12 +360,11 @@ FROM b GROUP BY cab_type, duration_bin, bin_start_min
 """
 
 ZONE_PAIR_SPEED_OUTLIERS_SQL = """
-WITH pairs AS (
-  SELECT cab_type, pu_location_id, do_location_id, CAST(count(*) AS BIGINT) AS trips,
-         sum(trip_distance) / (sum(epoch(dropoff_ts) - epoch(pickup_ts)) / 3600.0) AS mean_mph
-  FROM clean_trips WHERE dropoff_ts > pickup_ts GROUP BY ALL)
-SELECT *, CASE WHEN mean_mph < 2 THEN 'slow' ELSE 'fast' END AS outlier
-FROM pairs WHERE trips >= 2 AND (mean_mph < 2 OR mean_mph > 65)
+SELECT cab_type, pu_location_id, do_location_id, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(avg_mph) AS BIGINT) AS timed_trips, avg(avg_mph) AS mean_mph
+FROM (SELECT *, CASE WHEN dropoff_ts > pickup_ts
+                THEN trip_distance / ((epoch_us(dropoff_ts) - epoch_us(pickup_ts)) / 3.6e9) END AS avg_mph FROM clean_trips)
+GROUP BY ALL HAVING avg(avg_mph) < 1 OR avg(avg_mph) > 65
 """
 
 CO2_PER_PASSENGER_MILE_SQL = """

@@ -40,6 +40,15 @@ def fleet_factors(lookup: DataFrame, fleets=None) -> DataFrame:
     )
 
 
+def fleet_grams_per_mile(lookup: DataFrame, fleets=None) -> DataFrame:
+    """One row per matched fleet with ``grams_per_mile``: what a mile adds to the CO2 of its enriched trips.
+
+    The factors of repeated labels are summed, since each gives an enriched row of its own.  Totals
+    of miles times this value equal the sum over enriched trips, so trips need no join.
+    """
+    return fleet_factors(lookup, fleets).groupBy("cab_type").agg(F.sum("co2_grams_per_mile").alias("grams_per_mile"))
+
+
 def join_factors(
     trips: DataFrame,
     lookup: DataFrame,
@@ -79,15 +88,6 @@ def enrich_trips(
     return joined.select(*TRIP_KEY, *enrichment_columns())
 
 
-def enrich_with_factors(clean: DataFrame, factors: DataFrame) -> DataFrame:
-    """Enrich against an already matched ``(cab_type, co2_grams_per_mile)`` frame of bounded size.
-
-    Used by streaming, where the factor frame is static and broadcast to
-    every micro-batch.
-    """
-    return clean.join(F.broadcast(factors), "cab_type", "left").select(*TRIP_KEY, *enrichment_columns())
-
-
 def check_emission_factors(lookup: DataFrame, fleets=None) -> DataFrame:
     """Validate the lookup for each fleet before enrichment.
 

@@ -55,7 +55,7 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def _read_pending(source, pending: list[tuple[str, str]], fleets, allow_gaps: bool = False) -> DataFrame | None:
+def read_files_of_fleets(source, pending: list[tuple[str, str]], fleets, allow_gaps: bool = False) -> DataFrame | None:
     """Read the named files per fleet from a source with ``read_files(fleet, names, allow_gaps)``."""
     frames = []
     for f in resolve_fleets(fleets):
@@ -65,7 +65,13 @@ def _read_pending(source, pending: list[tuple[str, str]], fleets, allow_gaps: bo
     return union_fleets(frames) if frames else None
 
 
-def _in_months(rows: list, keys: tuple[str, ...] = MONTH_KEYS) -> Column:
+def month_counts(raw: DataFrame) -> DataFrame:
+    """Rows per fleet-month of the files just read, at most one row each, kept so that later writes do not change them."""
+    counts = raw.groupBy(*MONTH_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+    return raw.sparkSession.createDataFrame(counts.collect(), counts.schema)
+
+
+def in_months(rows: list, keys: tuple[str, ...] = MONTH_KEYS) -> Column:
     """Literal filter on the partition keys of ``rows``, the month last, which prunes the other partitions."""
     months: dict[tuple, list[int]] = {}
     for r in rows:
@@ -102,7 +108,7 @@ def ingest_new_months(spark: SparkSession, source, listing: DataFrame, raw_table
     if not pending:
         log.info("no new fleet-months to ingest")
         return {"months": [], "rows": 0}
-    rows = _read_pending(source, pending, fleets)
+    rows = read_files_of_fleets(source, pending, fleets)
     written = append_partitions(rows.select(*RAW_SCHEMA.fieldNames()), raw_table_path, list(MONTH_KEYS), name="raw_trips")
     log.info("ingested %d new fleet-months, %s rows", len(pending), written["rows"])
     return {"months": sorted(pending), "rows": written["rows"]}
@@ -144,29 +150,32 @@ def resume_interrupted_load(spark: SparkSession, source, listing: DataFrame, log
     )
     pending = [(r.cab_type, r.file_name) for r in todo_rows]
     # A listed file that is gone is logged as failed; it does not stop the others.
-    rows = _read_pending(source, pending, fleets, allow_gaps=True).select(*RAW_SCHEMA.fieldNames())
+    rows = read_files_of_fleets(source, pending, fleets, allow_gaps=True).select(*RAW_SCHEMA.fieldNames())
     append_partitions(rows, raw_table_path, list(MONTH_KEYS), name="raw_trips")
 
-    written = read_table(spark, raw_table_path, RAW_SCHEMA).where(_in_months(todo_rows))
-    per_month = written.groupBy(*MONTH_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
-    last = load_log.agg(F.max("entry_id").alias("_last_id"), F.max("run_id").alias("_last_run")).first()
-    first_id = (last["_last_id"] or 0) + 1
-    run_id = (last["_last_run"] or 0) + 1
-    attempted = todo.join(per_month, list(MONTH_KEYS), "left")
-    # One entry per attempted file: at most one per fleet and month, so a
-    # single ordered partition is small.
-    order = Window.orderBy("object_key")
-    loaded = F.coalesce(F.col("_rows"), F.lit(0)) > 0
+    per_month = month_counts(rows)
+    log_loaded_files(spark, log_path, todo.join(per_month, list(MONTH_KEYS), "left"))
+    loaded_months = per_month.collect()
+    return read_table(spark, raw_table_path, RAW_SCHEMA).where(in_months(loaded_months))
+
+
+def log_loaded_files(spark: SparkSession, log_path: str, attempted: DataFrame) -> None:
+    """Append one entry per attempted file (``object_key``, ``rows``) to the load log, as a new run.
+
+    A file without rows failed.  There is at most one file per fleet and month, so a single
+    ordered partition is small.
+    """
+    last = spark.read.schema(LOG_SCHEMA).parquet(log_path).agg(F.max("entry_id").alias("entry"), F.max("run_id").alias("run")).first()
+    loaded = F.coalesce(F.col("rows"), F.lit(0)) > 0
     entries = attempted.select(
-        (F.lit(first_id) + F.row_number().over(order) - 1).cast("bigint").alias("entry_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
+        (F.lit(last["entry"] or 0) + F.row_number().over(Window.orderBy("object_key"))).cast("bigint").alias("entry_id"),
+        F.lit((last["run"] or 0) + 1).cast("bigint").alias("run_id"),
         F.localtimestamp().alias("logged_at"),
         "object_key",
         F.when(loaded, F.lit("inserted")).otherwise(F.lit("failed")).alias("action"),
         F.when(loaded, F.lit(None).cast("string")).otherwise(F.lit("no records for this file")).alias("message"),
     )
     append_rows(entries, log_path, name="load_runs")
-    return written
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, columns) -> "F.Column":
@@ -176,7 +185,7 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns) -> "F.Column":
 def new_clean_trips(spark: SparkSession, clean_table_path: str, candidates: DataFrame, batch: DataFrame) -> DataFrame:
     """The candidates that the stored clean table lacks; ``batch`` holds the trips whose months are looked at."""
     months = with_pickup_month(batch).select(*CLEAN_PARTITIONS).distinct().collect()
-    stored = read_table(spark, clean_table_path, CLEAN_TABLE_SCHEMA).where(_in_months(months, CLEAN_PARTITIONS))
+    stored = read_table(spark, clean_table_path, CLEAN_TABLE_SCHEMA).where(in_months(months, CLEAN_PARTITIONS))
     candidates, stored = candidates.alias("n"), stored.alias("o")
     return candidates.join(stored, null_safe_match(candidates, stored, TRIP_KEY), "left_anti")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cabcarbon.fleets import CLEAN_SCHEMA, ENRICHED_SCHEMA, LOOKUP_SCHEMA, MONTH_KEYS, RAW_SCHEMA, TRIP_KEY
 from cabcarbon.fleets import fleets as resolve_fleets
 from cabcarbon.functions.rules import DEFAULT_RULES, SECONDS_RULES, is_valid
-from cabcarbon.operators import analytics, audit, cleaning, enrich, reports
+from cabcarbon.operators import analytics, audit, cleaning, enrich, inventory, reports, traffic
 from cabcarbon.plans.landing import Landing
 from cabcarbon.plans.tables import CLEAN_PARTITIONS, fleet_count_metrics, read_table, replace_table, with_pickup_month
 from cabcarbon.session import new_work_dir
@@ -148,12 +148,18 @@ def table_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 # --- enrichment and reports ----------------------------------------------------------------
 
 
+def store_enriched_trips(enriched: DataFrame, path: str, fleets=None) -> DataFrame:
+    """Write the enriched layer by pickup month, like the clean one, so that single months can be renewed."""
+    labels = [f.cab_type for f in resolve_fleets(fleets)]
+    by_month = with_pickup_month(enriched).hint("rebalance", *CLEAN_PARTITIONS)
+    replace_table(by_month, path, partition_by=list(CLEAN_PARTITIONS), metrics=fleet_count_metrics(enriched, labels),
+                  name="enriched_trips")
+    return read_table(enriched.sparkSession, path, ENRICHED_SCHEMA)
+
+
 def enrich_trips(spark: SparkSession, landing_dir: str, out_path: str | None = None) -> DataFrame:
     """Enrich clean trips with the factor looked up at run time and store the enriched table."""
-    enriched = _landing(spark, landing_dir).enriched()
-    path = out_path or new_work_dir(spark, "enriched_trips")
-    replace_table(enriched, path, partition_by=["cab_type"], name="enriched_trips")
-    return read_table(spark, path, ENRICHED_SCHEMA)
+    return store_enriched_trips(_landing(spark, landing_dir).enriched(), out_path or new_work_dir(spark, "enriched_trips"))
 
 
 def _enriched(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -285,6 +291,51 @@ def co2_per_passenger_mile(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.co2_per_passenger_mile(_enriched(spark, landing_dir))
 
 
+def shared_ride_potential(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = _landing(spark, landing_dir)
+    return traffic.shared_ride_potential(land.clean(), land.lookup())
+
+
+def peak_trips_under_way(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return traffic.peak_trips_under_way(_landing(spark, landing_dir).clean())
+
+
+def empty_cab_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return traffic.empty_cab_arrivals(_landing(spark, landing_dir).clean())
+
+
+def rides_counted_twice(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = _landing(spark, landing_dir)
+    return inventory.rides_counted_twice(land.clean(), land.lookup())
+
+
+def co2_left_out_by_cleaning(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = _landing(spark, landing_dir)
+    return inventory.co2_left_out_by_cleaning(land.raw(), land.lookup())
+
+
+def fleet_replacement_scenarios(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = _landing(spark, landing_dir)
+    return inventory.fleet_replacement_scenarios(land.clean(), land.lookup())
+
+
+def co2_change_drivers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return inventory.co2_change_drivers(_enriched(spark, landing_dir))
+
+
+def unusual_zone_months(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return inventory.unusual_zone_months(_landing(spark, landing_dir).clean())
+
+
+def full_co2_inventory(spark: SparkSession, landing_dir: str, rides_path: str | None = None) -> DataFrame:
+    """Store the table of all rides, and report its CO2 per fleet and year."""
+    land = _landing(spark, landing_dir)
+    path = rides_path or new_work_dir(spark, "rides")
+    rides = inventory.all_rides(land.raw())
+    replace_table(rides, path, partition_by=["cab_type"], name="rides")
+    return inventory.full_co2_inventory(read_table(spark, path, rides.schema), land.clean(), land.lookup())
+
+
 # --- audits --------------------------------------------------------------------------------
 
 

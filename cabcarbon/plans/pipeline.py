@@ -19,7 +19,7 @@ from cabcarbon.fleets import RAW_SCHEMA, fleets as resolve_fleets
 from cabcarbon.operators import cleaning, enrich, reports
 from cabcarbon.plans import jobs
 from cabcarbon.plans.landing import Landing
-from cabcarbon.plans.tables import fleet_count_metrics, read_table, replace_table
+from cabcarbon.plans.tables import read_table, replace_table
 
 log = logging.getLogger("cabcarbon")
 
@@ -84,8 +84,7 @@ def run_all_stages(
     def enrich_stage():
         stored = read_table(spark, paths.clean, CLEAN_SCHEMA)
         enriched = enrich.enrich_trips(stored, read_table(spark, paths.lookup, LOOKUP_SCHEMA), fs)
-        replace_table(enriched, paths.enriched, partition_by=["cab_type"],
-                      metrics=fleet_count_metrics(enriched, [f.cab_type for f in fs]), name="enriched_trips")
+        jobs.store_enriched_trips(enriched, paths.enriched, fs)
 
     def report():
         enriched = read_table(spark, paths.enriched, ENRICHED_SCHEMA)

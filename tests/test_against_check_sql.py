@@ -2,7 +2,7 @@
 
 import pytest
 
-from cabcarbon.operators import analytics, audit, cleaning, enrich, reports
+from cabcarbon.operators import analytics, audit, cleaning, enrich, inventory, reports, traffic
 from cabcarbon.plans import jobs
 from cabcarbon.plans.landing import with_trip_layers
 from cabcarbon.sources.trips import RAW_TRIPS_SQL
@@ -43,6 +43,14 @@ LAYERED = {
     "duration_profile": (jobs.duration_profile, analytics.DURATION_PROFILE_SQL),
     "co2_per_passenger_mile": (jobs.co2_per_passenger_mile, analytics.CO2_PER_PASSENGER_MILE_SQL),
     "zone_pair_speed_outliers": (jobs.zone_pair_speed_outliers, analytics.ZONE_PAIR_SPEED_OUTLIERS_SQL),
+    "shared_ride_potential": (jobs.shared_ride_potential, traffic.SHARED_RIDE_POTENTIAL_SQL),
+    "peak_trips_under_way": (jobs.peak_trips_under_way, traffic.PEAK_TRIPS_UNDER_WAY_SQL),
+    "rides_counted_twice": (jobs.rides_counted_twice, inventory.RIDES_COUNTED_TWICE_SQL),
+    "co2_left_out_by_cleaning": (jobs.co2_left_out_by_cleaning, inventory.CO2_LEFT_OUT_BY_CLEANING_SQL),
+    "fleet_replacement_scenarios": (jobs.fleet_replacement_scenarios, inventory.FLEET_REPLACEMENT_SCENARIOS_SQL),
+    "co2_change_drivers": (jobs.co2_change_drivers, inventory.CO2_CHANGE_DRIVERS_SQL),
+    "unusual_zone_months": (jobs.unusual_zone_months, inventory.UNUSUAL_ZONE_MONTHS_SQL),
+    "full_co2_inventory": (jobs.full_co2_inventory, inventory.FULL_CO2_INVENTORY_SQL),
     "duplicate_trip_summary": (jobs.duplicate_trip_summary, audit.DUPLICATE_TRIP_SUMMARY_SQL),
     "out_of_period_trips": (jobs.out_of_period_trips, audit.OUT_OF_PERIOD_TRIPS_SQL),
     "month_coverage": (jobs.month_coverage, audit.MONTH_COVERAGE_SQL),

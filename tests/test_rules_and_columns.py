@@ -152,12 +152,13 @@ def test_quarantine_without_rejected_rows_is_empty(spark, tmp_path):
 def test_zone_pairs_with_implausible_speed(spark):
     from cabcarbon.operators.analytics import zone_pair_speed_outliers
 
-    # Made-up trips: (zones, minutes, miles); pair (1, 2) is too fast on the whole, (3, 3) too slow.
-    trips = [(1, 2, 30, 40.0), (1, 2, 30, 30.0), (3, 3, 60, 1.0), (3, 3, 120, 2.0), (4, 5, 30, 10.0), (4, 5, 1, 10.0),
-             (6, 7, 1, 50.0), (8, 8, 0, 9.0), (8, 8, 0, 9.0)]
+    # Made-up trips: (zones, minutes, miles).  Pair (1, 2) is too fast by the mean of its speeds, though not by miles per
+    # hour driven; (2, 1) is another pair; speeds of exactly 1 and 65 are plausible; (9, 9) has no speed at all.
+    trips = [(1, 2, 1, 2.0), (1, 2, 60, 12.0), (1, 2, 0, 5.0), (2, 1, 60, 12.0), (3, 3, 60, 1.0), (4, 5, 60, 65.0),
+             (6, 7, 60, 0.5), (None, 7, 1, 50.0), (9, 9, 0, 9.0)]
     start = dt.datetime(2024, 5, 1, 9)
     rows = [("GREEN", start, start + dt.timedelta(minutes=m), 1.0, d, 1.0, 1.0, a, b) for a, b, m, d in trips]
     got = zone_pair_speed_outliers(spark.createDataFrame(rows, CLEAN_SCHEMA)).collect()
-    assert {(r.pu_location_id, r.do_location_id, r.trips, r.mean_mph, r.outlier) for r in got} == {
-        (1, 2, 2, 70.0, "fast"), (3, 3, 2, 1.0, "slow"),
-    }
+    assert {(r.pu_location_id, r.do_location_id, r.trips, r.timed_trips, round(r.mean_mph, 6)) for r in got} == {
+        (1, 2, 3, 2, 66.0), (6, 7, 1, 1, 0.5), (None, 7, 1, 1, 3000.0),
+    }

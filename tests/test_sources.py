@@ -105,7 +105,15 @@ def test_csv_factors_are_matched_by_header(spark, tmp_path):
     path = tmp_path / "factors.csv"
     path.write_text(
         "vehicle_type,fuel_type,co2_grams_per_mile,mpg_city,mpg_highway,vehicle_year_avg\n"
-        "yellow_taxi,gasoline,380,24,32,2017\nother,diesel,unknown,,,\n"
+        "yellow_taxi,gasoline,380.0,24,32,2017\ngreen_taxi,gasoline, 3.5e2,27,,2018\nother,diesel,,,,\n"
     )
     got = {r.vehicle_type: r.co2_grams_per_mile for r in read_emission_factors(spark, str(path)).collect()}
-    assert got == {"yellow_taxi": 380, "other": None}
+    assert got == {"yellow_taxi": 380, "green_taxi": 350, "other": None}
+
+
+@pytest.mark.parametrize("value", ["350.5", "unknown", "1e30"])
+def test_factors_that_are_no_whole_numbers_are_named(spark, tmp_path, value):
+    path = tmp_path / "factors.csv"
+    path.write_text(f"vehicle_type,co2_grams_per_mile\nyellow_taxi,380\ngreen_taxi,{value}\n")
+    with pytest.raises(Exception, match=f"co2_grams_per_mile: {value}"):
+        read_emission_factors(spark, str(path)).collect()
