@@ -5,17 +5,21 @@ row or cell ends the open one, the first thing that belongs in the body ends the
 and stray end tags are ignored.  Elements that
 browsers do not show are left out with all they hold.  Rendering keeps the layout:
 blocks stand on lines of their own, paragraphs are set apart, list items have their
-bullet or number and indent, and table cells are aligned in columns.
+bullet or number and indent, and table cells are aligned in columns.  In a row with a cell of
+several lines, such as a list, each cell stands on its own lines instead.
 
 Defined results: a null page has null text; a page without visible text has an empty
 one.  Elements nested deeper than ``DEEPEST`` join the element at that depth, so that
-no text is lost.
+no text is lost.  A tag that never ends takes the rest of the page with it, as in browsers.  The time and
+the length of the text grow in proportion to the page: cells longer than ``WIDEST_COLUMN`` do not widen their column, and
+tables wider than ``WIDEST_TABLE`` are not aligned.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.texts import per_text
 
 DEEPEST = 150
+WIDEST_COLUMN, WIDEST_TABLE = 40, 200
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>"""
@@ -42,6 +47,8 @@ _BLOCK = _APART | set(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hr html "
     "legend li main menu nav section summary tbody tfoot thead tr".split()
 )
+#: Shown on lines of their own, though they end no paragraph.
+_LINES = _BLOCK | {"option", "optgroup"}
 #: What an opening tag ends, and the elements that shield those further out.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -51,29 +58,42 @@ _ENDS = {
 
 
 class Element:
-    __slots__ = ("tag", "children")
+    """``seen`` tells whether its text is visible, ``gone`` whether it is left out with all it holds."""
 
-    def __init__(self, tag: str):
-        self.tag, self.children = tag, []
+    __slots__ = ("tag", "children", "seen", "gone", "span")
 
+    def __init__(self, tag: str, seen: bool = True, gone: bool = False, span: tuple[int, int] = (1, 1)):
+        self.tag, self.children, self.seen, self.gone, self.span = tag, [], seen, gone, span
 
-def is_hidden(attributes: str) -> bool:
-    """Whether the ``hidden`` attribute or the ``style`` of a tag keeps its element from view.
 
-    As in browsers, the first of repeated attributes counts, and a ``display`` in the
-    style overrides ``hidden``.  Text that is hidden only until it is searched for counts as visible.
-    """
+def _values(attributes: str) -> dict[str, str]:
+    """The attributes of a tag; the first of repeated ones counts."""
     values: dict[str, str] = {}
     for name, value in _ATTRIBUTE.findall(attributes):
         quoted = value[:1] in ("'", '"') and value[-1] == value[0]
         values.setdefault(name.lower(), html.unescape(value[1:-1] if quoted else value))
+    return values
+
+
+def _appearance(values: dict[str, str]) -> tuple[bool, str | None]:
+    """Whether the ``hidden`` attribute or the ``style`` takes an element away, and the visibility the style sets.
+
+    As in browsers, a ``display`` in the style overrides ``hidden``.  Text that is hidden only
+    until it is searched for counts as visible.
+    """
     style = {"display": "none"} if values.get("hidden", "until-found").lower() != "until-found" else {}
     declarations = _STYLE_COMMENT.sub("", values.get("style", "")).lower().split(";")
     for declaration in sorted(declarations, key=lambda d: "!" in d):  # important ones win
         name, _, value = declaration.partition(":")
         if value := value.partition("!")[0].strip():
             style[name.strip()] = value
-    return style.get("display") == "none" or style.get("visibility") == "hidden"
+    return style.get("display") == "none", style.get("visibility")
+
+
+def _span(values: dict[str, str], name: str) -> int:
+    """How many columns or rows a cell covers, as far as alignment can use it."""
+    number = re.match(r"\s*0*([1-9][0-9]{0,5})", values.get(name, ""))
+    return min(int(number[1]), WIDEST_TABLE) if number else 1
 
 
 def _ends_itself(attributes: str) -> bool:
@@ -85,6 +105,7 @@ def build_tree(page: str) -> Element:
     """The visible elements of a page; text is held as strings among the children."""
     root = Element("body")
     open_elements, at = [root], 0
+    too_deep = Counter()  # open elements below the deepest kept one, by tag
 
     def close(tags: set, shields: set) -> None:
         for depth in range(len(open_elements) - 1, 0, -1):
@@ -100,12 +121,20 @@ def build_tree(page: str) -> Element:
             begun = token["tag"] and not token["end"] and token["tag"].lower() not in _IN_HEAD
             if begun or (token["text"] and not token["text"].isspace()):
                 open_elements.pop()
-        if token["text"]:
-            open_elements[-1].children.append(html.unescape(token["text"]))
+        if token["text"] == "<" and page[at : at + 1].isalpha():
+            break  # a tag without an end
+        parent = open_elements[-1]
+        if token["text"] and parent.seen:
+            parent.children.append(html.unescape(token["text"]))
         if not token["tag"]:
             continue
         tag = token["tag"].lower()
+        if len(open_elements) < DEEPEST:
+            too_deep.clear()
         if token["end"]:
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+                continue
             close({tag}, set() if tag == "table" else {"table"})
             continue
         if _ends_itself(token["rest"]) and (tag == "svg" or any(element.tag == "svg" for element in open_elements)):
@@ -114,16 +143,22 @@ def build_tree(page: str) -> Element:
             close({"p"}, {"table", "td", "th", "li"})
         if tag in _ENDS:
             close(*_ENDS[tag])
-        element = Element(tag)
-        unseen = tag in _UNSEEN or is_hidden(token["rest"])
-        if not unseen:
-            open_elements[-1].children.append(element)
+        values, parent = _values(token["rest"]), open_elements[-1]
+        taken_away, visibility = _appearance(values)
+        gone = parent.gone or taken_away or tag in _UNSEEN
+        seen = visibility == "visible" if visibility in ("visible", "hidden", "collapse") else parent.seen
+        element = Element(tag, seen, gone, (_span(values, "colspan"), _span(values, "rowspan")))
+        if not gone:
+            parent.children.append(element)
         if tag in _RAW:
             stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             element.children.append(html.unescape(page[at : stop.start() if stop else len(page)]))
             at = stop.end() if stop else len(page)
-        elif tag not in _VOID and (unseen or len(open_elements) < DEEPEST):
-            open_elements.append(element)
+        elif tag not in _VOID:
+            if len(open_elements) < DEEPEST or gone > parent.gone:
+                open_elements.append(element)
+            else:
+                too_deep[tag] += 1
     return root
 
 
@@ -149,7 +184,7 @@ class _Page:
 
 
 def _draw(element: Element, page: _Page, exact: bool = False) -> None:
-    around = 2 if element.tag in _APART else 1 if element.tag in _BLOCK else 0
+    around = 2 if element.tag in _APART else 1 if element.tag in _LINES else 0
     if element.tag in ("ul", "ol") and page.indent:
         around = 1  # a list inside a list item
     if around:
@@ -191,27 +226,62 @@ def _draw(element: Element, page: _Page, exact: bool = False) -> None:
 
 
 def _table_lines(table: Element) -> list[str]:
-    rows, parts = [], [table]
-    captions = []
+    rows, parts, lines = [], [table], []
     while parts:
         part = parts.pop()
         if part.tag == "tr":
-            rows.append([" ".join(render(cell).split()) for cell in part.children if isinstance(cell, Element)])
-            loose = " ".join(" ".join(c.split()) for c in part.children if isinstance(c, str)).strip()
+            rows.append([(cell.span, render(cell).split("\n")) for cell in part.children if isinstance(cell, Element)])
         elif part.tag in ("table", "tbody", "thead", "tfoot"):
             parts += [c for c in reversed(part.children) if isinstance(c, Element)]
-            loose = " ".join(" ".join(c.split()) for c in part.children if isinstance(c, str)).strip()
         else:
-            loose = render(part)
-        captions += [loose] if loose else []
-    widths = [max(map(len, column)) for column in zip(*_padded(rows))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
-    return captions + [line for line in lines if line]
-
-
-def _padded(rows: list[list[str]]) -> list[list[str]]:
-    most = max(map(len, rows), default=0)
-    return [row + [""] * (most - len(row)) for row in rows]
+            lines.append(render(part))
+            continue
+        lines.append(" ".join(" ".join(c.split()) for c in part.children if isinstance(c, str)).strip())
+    lines = [line for line in lines if line]
+    places = _places([[span for span, _ in row] for row in rows])
+    starts = _column_starts(rows, places)
+    for row, columns in zip(rows, places):
+        if any(len(text) > 1 for _, text in row):
+            lines += [line for _, text in row if text != [""] for line in text]
+            continue
+        line = ""
+        for (_, (text,)), column in zip(row, columns):
+            gap = max(2 if line else 0, starts[column] - len(line)) if starts else 2
+            line += " " * gap + text if text else ""
+        if line.strip():
+            lines.append(line if starts else line.lstrip())
+    return lines
+
+
+def _places(rows: list[list[tuple[int, int]]]) -> list[list[int]]:
+    """The column of each cell, given how many columns and rows each covers; cut at the widest table."""
+    covered: dict[int, int] = {}  # rows that a cell further up still covers, by column
+    places = []
+    for row in rows:
+        column, columns, below = 0, [], {}
+        for wide, deep in row:
+            while column < WIDEST_TABLE and covered.get(column):
+                column += 1
+            columns.append(min(column, WIDEST_TABLE))
+            if deep > 1:
+                below |= dict.fromkeys(range(column, min(column + wide, WIDEST_TABLE)), deep)
+            column += wide
+        covered = {column: left - 1 for column, left in (covered | below).items() if left > 1}
+        places.append(columns)
+    return places
+
+
+def _column_starts(rows: list, places: list[list[int]]) -> list[int] | None:
+    """Where each column begins, or None if the table is too wide to be aligned."""
+    widths = [0] * (1 + max((column for columns in places for column in columns), default=0))
+    for row, columns in zip(rows, places):
+        for ((wide, _), text), column in zip(row, columns):
+            if wide == 1 and len(text) == 1:
+                widths[column] = max(widths[column], min(len(text[0]), WIDEST_COLUMN))
+    starts = [0]
+    for width in widths:
+        starts.append(starts[-1] + width + 2)
+    return starts if starts[-1] <= WIDEST_TABLE else None
 
 
 def render(element: Element) -> str:

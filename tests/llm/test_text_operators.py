@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -212,6 +213,37 @@ def test_head_and_drawings_end_where_browsers_end_them(page, expected):
     assert page_text.render(page_text.build_tree(page)) == expected
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("<table><tr><td>one<td><ul><li>a<li>b</ul><td>two</table>", "one\n- a\n- b\ntwo"),
+        ("<table><tr><td colspan=2>wide<td>c<tr><td>aaaa<td>bb<td>d</table>", "wide      c\naaaa  bb  d"),
+        ("<table><tr><td rowspan=2>tall<td>b<tr><td>c<tr><td>d<td>e</table>", "tall  b\n      c\nd     e"),
+        ("<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b>no</div>", "yes"),
+        ("<select><option>One<option>Two</select>", "One\nTwo"),
+        ("kept 1 < 2 <b>bold</b> <a href='x", "kept 1 < 2 bold"),
+    ],
+)
+def test_cells_spans_and_visibility(page, expected):
+    assert page_text.render(page_text.build_tree(page)) == expected
+
+
+@pytest.mark.parametrize(
+    "page, most",
+    [
+        ("<table>" + "<tr><td>x<td>y" * 40_000 + "<tr><td>" + "long " * 80_000 + "<td>z</table>", 3_000_000),
+        ("<table><tr>" + "<td>cell" * 60_000 + "<tr><td colspan=60000>x<td>y" * 20_000 + "</table>", 3_000_000),
+        ("<table>" + "<tr><td rowspan=9999>r<td>s" * 40_000 + "</table>", 3_000_000),
+        ("shown " + "<a b " * 200_000, 10),
+        ("shown " + "<div hidden>" * 80_000 + "no" + "</div>" * 80_000 + "too", 20),
+    ],
+)
+def test_text_and_time_grow_with_the_page(page, most):
+    start = time.process_time()
+    text = page_text.render(page_text.build_tree(page))
+    assert 5 <= len(text) <= most and time.process_time() - start < 20
+
+
 def test_chain_flags_insults(spark):
     # Made-up insults: "grobwort" and "flegelwort" mark the rude texts.
     rng = random.Random(4)
