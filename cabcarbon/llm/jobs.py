@@ -95,15 +95,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *[F.col(f"found.{name}").alias(name) for name in ("toxic", "p_toxic", "junk", "p_junk")])
 
 
-def document_attributes() -> dict:
-    """What the shares of a corpus are set by: source, language and topic."""
-    return {"source": F.col("source"), "language": F.col("lang"), "topic": source_mixing.topic_of("text")}
+def mixed_documents(docs: DataFrame, into: str = "mixing") -> DataFrame:
+    """``docs`` with how often each is taken for tempered shares of source, language and learned topic."""
+    topics = source_mixing.learn_topics(docs, "doc_id", "text")
+    marked = source_mixing.with_topics(docs, "text", topics, into="_topic")
+    attributes = {"source": F.col("source"), "language": F.col("lang"), "topic": F.col("_topic")}
+    return source_mixing.mix(marked, "doc_id", "text", attributes, into=into).drop("_topic")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Sampling probability and draw of every document for tempered shares of source, language and topic."""
+    """Expected and drawn number of copies of every document in a mix of sources, languages and topics."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "lang", "text")
-    return source_mixing.mix(docs, "doc_id", "text", document_attributes()).select("doc_id", "mixing.*")
+    return mixed_documents(docs).select("doc_id", "mixing.*")
 
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:

@@ -138,14 +138,46 @@ def test_mixing_meets_its_targets(spark):
     attributes = {"source": F.col("source"), "language": F.col("lang")}
     wanted = spark.createDataFrame([("big", 0.5), ("small", 0.25), (None, 0.25)], "v string, share double")
     got = source_mixing.mix(docs, "id", "text", attributes, {"source": wanted}).select("id", "source", "mixing").cache()
-    expected = F.sum(F.col("mixing.tokens") * F.col("mixing.probability"))
+    expected = F.sum(F.col("mixing.tokens") * F.col("mixing.expected"))
     shares = {r.source: r.n for r in got.groupBy("source").agg(expected.alias("n")).collect()}
     total = sum(shares.values())
     assert [round(shares[s] / total, 2) for s in ("big", "small", None)] == [0.5, 0.25, 0.25]
-    assert got.count() == 3000 and got.agg(F.max("mixing.probability")).first()[0] == pytest.approx(1)
+    present, drawn = got.agg(F.sum("mixing.tokens"), F.sum(F.col("mixing.tokens") * F.col("mixing.copies"))).first()
+    assert got.count() == 3000 and total == pytest.approx(present) and drawn == pytest.approx(present, rel=0.05)
+    assert got.where("mixing.copies NOT IN (floor(mixing.expected), ceil(mixing.expected))").count() == 0
     assert source_mixing.mix(docs.limit(0), "id", "text", attributes).collect() == []
 
 
+def test_a_rare_document_does_not_thin_out_the_others(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(WORDS, k=rng.randint(1, 60))), f"s{i % 3}", "en" if i % 4 else "de") for i in range(2000)]
+    attributes = {"source": F.col("source"), "language": F.col("lang")}
+
+    def kept(documents):
+        docs = spark.createDataFrame(documents, "id long, text string, source string, lang string")
+        mixed = source_mixing.mix(docs, "id", "text", attributes).where("id >= 0")
+        return mixed.agg(F.sum("mixing.copies")).first()[0]
+
+    before, after = kept(rows), kept([*rows, (-1, "Hi", "new", "new")])
+    assert abs(after / before - 1) < 0.01 and 0.9 < before / len(rows) < 1.1
+
+
+def test_topics_follow_the_words(spark):
+    rng = random.Random(10)
+    fields = [WORDS[:5], WORDS[5:10], WORDS[10:]]
+    rows = [(i, " ".join(rng.choices(fields[i % 3], k=30)), "own") for i in range(300)] + [(-1, None, "own"), (-2, " ", "own")]
+    docs = spark.createDataFrame(rows, "id long, text string, words string")
+    model = source_mixing.learn_topics(docs, "id", "text", topics=4)
+    found = source_mixing.with_topics(docs, "text", model)
+    assert found.columns == ["id", "text", "words", "topic"]
+    topics = {r.id: r.topic for r in found.collect()}
+    fields_of = {}
+    for i in range(300):
+        fields_of.setdefault(topics[i], set()).add(i % 3)
+    assert len(fields_of) >= 3 and all(len(held) == 1 for held in fields_of.values())
+    assert source_mixing.with_topics(docs, "text", source_mixing.learn_topics(docs.limit(0), "id", "text")).count() == 302
+
+
 def test_slots_balance_and_move_little(spark, tmp_path):
     rng = random.Random(2)
     sizes = [rng.randint(0, 100) for _ in range(500)]
