@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from cabcarbon.fleets import CLEAN_SCHEMA, ENRICHED_SCHEMA, LOOKUP_SCHEMA, MONTH_KEYS, RAW_SCHEMA, TRIP_KEY
 from cabcarbon.fleets import fleets as resolve_fleets
 from cabcarbon.functions.rules import DEFAULT_RULES, SECONDS_RULES, is_valid
-from cabcarbon.operators import analytics, audit, cleaning, enrich, inventory, reports, traffic
+from cabcarbon.operators import analytics, audit, cleaning, enrich, inventory, quantiles, reports, traffic, zone_flows
 from cabcarbon.plans.landing import Landing
+from cabcarbon.plans.route_sketches import add_to_route_sketches, yearly_distinct_routes
 from cabcarbon.plans.tables import CLEAN_PARTITIONS, fleet_count_metrics, read_table, replace_table, with_pickup_month
 from cabcarbon.session import new_work_dir
 
@@ -336,6 +337,25 @@ def full_co2_inventory(spark: SparkSession, landing_dir: str, rides_path: str |
     return inventory.full_co2_inventory(read_table(spark, path, rides.schema), land.clean(), land.lookup())
 
 
+def exact_co2_quantiles(spark: SparkSession, landing_dir: str, shares: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:
+    """Exact quantiles of trip CO2 per fleet; the values are stored first, since they are read several times."""
+    path = new_work_dir(spark, "trip_co2")
+    values = _enriched(spark, landing_dir).select("cab_type", "trip_co2_kgs")
+    replace_table(values, path, name="trip_co2")
+    return quantiles.exact_quantiles(read_table(spark, path, values.schema), "cab_type", "trip_co2_kgs", shares)
+
+
+def zone_importance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return zone_flows.zone_importance(_landing(spark, landing_dir).clean())
+
+
+def routes_from_stored_sketches(spark: SparkSession, landing_dir: str, sketch_path: str | None = None) -> DataFrame:
+    """Bring the stored route sketches up to date and return the distinct routes of each year."""
+    path = sketch_path or new_work_dir(spark, "route_sketches") + "/table"
+    add_to_route_sketches(spark, path, _landing(spark, landing_dir).raw())
+    return yearly_distinct_routes(spark, path)
+
+
 # --- audits --------------------------------------------------------------------------------
 
 

@@ -17,8 +17,9 @@ the file name, never from the pickup time.  Columns are matched by name.
 from __future__ import annotations
 
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,9 +39,6 @@ from cabcarbon.fleets import (
 FILE_NAME_PATTERN = r"([a-z]+)_tripdata_(\d{4})-(\d{2})\.parquet(?:/[^/]+)?$"
 
 
-FOOTERS_AT_ONCE = 16
-
-
 class MissingMonthError(RuntimeError):
     """Raised before anything is written when an expected fleet-month has no file."""
 
@@ -229,38 +227,29 @@ def read_monthly_files(
     """
     f = resolve_fleet(fleet)
     wanted = months if months is not None else expected_months(first_year, last_year)
-    sep = "" if root.endswith("/") else "/"
+    # One path per month, whether it is a file or a folder of many part files.
+    whole_month = F.regexp_extract("path", rf"^(.*{f.file_prefix}\d{{4}}-\d{{2}}\.parquet)", 1)
     listed = defaultdict(list)
-    for r in list_monthly_files(spark, root, f).select("file_name", "path").collect():
+    for r in list_monthly_files(spark, root, f).select("file_name", whole_month.alias("path")).distinct().collect():
         listed[r.file_name].append(r.path)
-    paths = []
-    missing = []
-    for y, m in wanted:
-        name = monthly_file_name(f, y, m)
-        if name in listed:
-            paths += listed[name]
-        else:
-            missing.append((f.cab_type, y, m))
+    names = {monthly_file_name(f, y, m): (f.cab_type, y, m) for y, m in wanted}
+    missing = [month for name, month in names.items() if name not in listed]
     if missing and not allow_gaps:
         shown = ", ".join(f"{c} {y}-{m:02d}" for c, y, m in missing[:12])
         raise MissingMonthError(f"{len(missing)} expected fleet-months have no file: {shown}")
+    paths = [path for name in names for path in sorted(listed[name])]
     if not paths:
         return spark.createDataFrame([], RAW_SCHEMA)
 
-    # Footers only, many at a time: one schema per file, since even the parts of one month may differ.
     groups: dict[tuple, list[str]] = defaultdict(list)
     schemas: dict[tuple, T.StructType] = {}
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        found = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
-    for p, schema in zip(paths, found):
-        sig = _physical_signature(schema, f)
-        groups[sig].append(p)
-        schemas[sig] = schema
-
+    for group_paths, schema in _alike(spark, paths):
+        signature = _physical_signature(schema, f)
+        groups[signature] += group_paths
+        schemas[signature] = schema
     parts = []
-    for sig, group_paths in groups.items():
-        schema = schemas[sig]
-        scan = spark.read.schema(schema).parquet(*group_paths)
+    for signature, group_paths in groups.items():
+        scan = spark.read.schema(schemas[signature]).parquet(*group_paths)
         name = F.col("_metadata.file_path")
         parts.append(
             scan.select(
@@ -269,10 +258,28 @@ def read_monthly_files(
                 file_month(name).alias("source_month"),
             )
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_fleets(parts)
+
+
+def _alike(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], T.StructType]]:
+    """Split paths, in order of time, into runs whose files agree on their column types.
+
+    Spark reads the footers of all files in one distributed job and merges their schemas.  Only if
+    types conflict are the paths halved, down to the part files of a single month, so the number of jobs follows the
+    number of changes over the years and not that of files.
+    """
+    try:
+        return [(paths, spark.read.option("mergeSchema", "true").parquet(*paths).schema)]
+    except (PySparkException, Py4JJavaError) as conflict:  # raised by the driver or by the tasks of the job
+        if "CANNOT_MERGE" not in str(conflict):
+            raise
+        if len(paths) == 1:
+            files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(paths[0])
+            paths = sorted(r.path for r in files.select("path").collect())
+            if len(paths) == 1:
+                raise
+    half = len(paths) // 2
+    return _alike(spark, paths[:half]) + _alike(spark, paths[half:])
 
 
 class RecordTableSource:

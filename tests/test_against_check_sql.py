@@ -2,7 +2,7 @@
 
 import pytest
 
-from cabcarbon.operators import analytics, audit, cleaning, enrich, inventory, reports, traffic
+from cabcarbon.operators import analytics, audit, cleaning, enrich, inventory, quantiles, reports, traffic
 from cabcarbon.plans import jobs
 from cabcarbon.plans.landing import with_trip_layers
 from cabcarbon.sources.trips import RAW_TRIPS_SQL
@@ -51,6 +51,7 @@ LAYERED = {
     "co2_change_drivers": (jobs.co2_change_drivers, inventory.CO2_CHANGE_DRIVERS_SQL),
     "unusual_zone_months": (jobs.unusual_zone_months, inventory.UNUSUAL_ZONE_MONTHS_SQL),
     "full_co2_inventory": (jobs.full_co2_inventory, inventory.FULL_CO2_INVENTORY_SQL),
+    "exact_co2_quantiles": (jobs.exact_co2_quantiles, quantiles.EXACT_CO2_QUANTILES_SQL),
     "duplicate_trip_summary": (jobs.duplicate_trip_summary, audit.DUPLICATE_TRIP_SUMMARY_SQL),
     "out_of_period_trips": (jobs.out_of_period_trips, audit.OUT_OF_PERIOD_TRIPS_SQL),
     "month_coverage": (jobs.month_coverage, audit.MONTH_COVERAGE_SQL),

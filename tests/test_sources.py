@@ -93,6 +93,19 @@ def test_month_written_as_a_folder_is_read(spark, drifted_folder):
     assert [(r.source_year, r.source_month) for r in got.collect()] == [(2024, 6)] * 2
 
 
+def test_a_month_of_many_part_files_needs_few_jobs(spark, drifted_folder):
+    months = f"{drifted_folder}/yellow_tripdata_2024-07.parquet"
+    os.makedirs(months)
+    for part in range(60):
+        _write(months, f"part-{part:02d}.parquet", _yellow(pa.float64() if part < 20 else pa.int64(), pa.int64()))
+    spark.sparkContext.setJobGroup("parts", "reads many part files")
+    got = read_monthly_files(spark, drifted_folder, "yellow", months=[(2024, 7)])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("parts")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 20
+    assert got.groupBy("source_month").count().collect() == [(7, 60)]
+
+
 def test_file_source_reports_a_missing_month(spark, drifted_folder):
     source = MonthlyFileSource(spark, drifted_folder)
     names = ["yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-09.parquet"]
