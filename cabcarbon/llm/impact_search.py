@@ -12,8 +12,11 @@ If that proof never comes, all segments are processed, so results are always exa
 Blocks of vectors meet blocks of queries, each pair in a task of its own, and only the
 best few of each query leave a task.  No task holds more than two blocks.
 
-Defined results: vectors that are null, empty, or hold a null, non-finite or oversized
-component take no part.  If an id repeats, its smallest vector stands for it.
+Vectors with very large components are few.  They stay out of the index and are scored against every query
+in whole numbers of any length, and so are all vectors if the query is one of them.
+
+Defined results: vectors that are null, empty, or hold a null or non-finite component take no part, nor
+do those with a component of 2 ** 62 or more after scaling.  A score beyond 64 bits is given as the nearest 64-bit number.  If an id repeats, its smallest vector stands for it.
 Vectors of different lengths are not compared.  Ties go to the smaller id.
 """
 
@@ -31,6 +34,8 @@ QUERY_BLOCK = 1024
 LEVELS = 16
 _STEPS = (0.5, 0.25, 0.0, -0.25, -np.inf)
 _FEW = 64
+#: Products of smaller components can be summed in 64 bits.
+_WIDE = 2**28
 
 
 class ImpactIndex:
@@ -77,15 +82,41 @@ class ImpactIndex:
         return self.ids[possible][best], scores[best]
 
 
+class _Block:
+    """An index of the usual vectors of a block, and the few with very large components apart."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        wide = _is_wide(vectors)
+        self.ids, self.vectors = ids, vectors
+        self.index = ImpactIndex(ids[~wide], vectors[~wide]) if not wide.all() else None
+        self.wide = np.flatnonzero(wide)
+
+    def search(self, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, int]]:
+        """The ``k`` best ``(id, score)``, best first."""
+        exact, found = self.wide, []
+        if _is_wide(query[None])[0]:
+            exact = np.arange(len(self.ids))
+        elif self.index:
+            found = list(zip(*self.index.search(query, own_id, k)))
+        if len(exact):
+            scores = self.vectors[exact].astype(object) @ query.astype(object)
+            found += [(i, score) for i, score in zip(self.ids[exact], scores) if i != own_id]
+            found.sort(key=lambda pair: (-pair[1], pair[0]))
+        return [(i, min(max(int(score), -(2**63)), 2**63 - 1)) for i, score in found[:k]]
+
+
+def _is_wide(vectors: np.ndarray) -> np.ndarray:
+    return (np.abs(vectors) >= _WIDE).any(axis=1)
+
+
 def _search_blocks(k: int):
     def run(block: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
         if block.num_rows and queries.num_rows:
             ids, vectors = _matrix(block)
-            index = ImpactIndex(ids, vectors)
+            vectors = _Block(ids, vectors)
             for query_id, query in zip(*_matrix(queries)):
-                best, scores = index.search(query, query_id, k)
-                found += zip([query_id] * len(best), best, scores)
+                found += [(query_id, *best) for best in vectors.search(query, query_id, k)]
         columns = np.array(found, np.int64).reshape(-1, 3).T
         return pa.table(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
 
@@ -101,7 +132,7 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def integer_vectors(rows: DataFrame, vec_id: str, vector: str, scale: int) -> DataFrame:
     """``(vec_id, vector)`` with whole-number components, without the rows that take no part."""
     values = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale))
-    fits = F.forall(F.col(vector), lambda x: F.coalesce(F.abs(x.cast("double") * scale) < 2.0**28, F.lit(False)))
+    fits = F.forall(F.col(vector), lambda x: F.coalesce(F.abs(x.cast("double") * scale) < 2.0**62, F.lit(False)))
     usable = rows.where(F.col(vec_id).isNotNull() & (F.size(vector) > 0) & fits)
     return usable.select(F.col(vec_id).alias("vec_id"), values.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 

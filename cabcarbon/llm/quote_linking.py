@@ -4,7 +4,8 @@ A line's quote level is the number of ``>`` marks before it.  Each quoted line i
 passage; its marks, spacing and letter case are normalised and it is hashed.  A passage
 is joined to the message of the same conversation that was first to write it.  A message
 answers the one that it quotes most of at its lowest quote level, the latest of
-equals.  Following answers upwards gives the message that opened the thread.
+equals.  Following answers upwards gives the message that opened the thread.  Messages are told apart
+by their turn and text, so those that share a turn keep their own links.
 
 Only built-in functions run here.  Passages are reduced to one original per
 conversation and hash before the join, so a line that everybody writes or quotes
@@ -57,42 +58,47 @@ def unlinked_lines(text: str, linked: Column) -> Column:
     return F.array_join(lines, "\n")
 
 
+def message_key(turn: str, text: str) -> Column:
+    """What tells a message from the others of its conversation; null without a turn."""
+    return F.when(F.col(turn).isNotNull(), F.struct(F.col(turn).alias("turn"), F.xxhash64(text).alias("text")))
+
+
 def answered_messages(messages: DataFrame, conversation: str, turn: str, text: str) -> DataFrame:
-    """``(conversation, turn, parent, n_linked, linked)`` for every message that quotes an earlier one.
+    """``(conversation, message, parent, n_linked, linked)`` for every message that quotes an earlier one.
 
-    ``linked`` holds the hashes of the passages that have an earlier original.
+    ``message`` and ``parent`` are structs as made by :func:`message_key`.  ``linked`` holds the hashes of the passages that have an earlier original.
     """
     lines = messages.select(
-        F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.explode(F.split(F.col(text), "\n")).alias("line")
+        F.col(conversation).alias("conversation"), message_key(turn, text).alias("message"), F.explode(F.split(F.col(text), "\n")).alias("line")
     )
     passages = lines.select(
-        "conversation", "turn", quote_level(F.col("line")).alias("level"), passage_hash(_body(F.col("line"))).alias("hash"),
+        "conversation", "message", quote_level(F.col("line")).alias("level"), passage_hash(_body(F.col("line"))).alias("hash"),
         F.length("line").alias("size"),
-    ).where("hash IS NOT NULL AND conversation IS NOT NULL AND turn IS NOT NULL")
+    ).where("hash IS NOT NULL AND conversation IS NOT NULL AND message IS NOT NULL")
     passages = checkpointed(passages)
-    originals = passages.where("level = 0").groupBy("conversation", "hash").agg(F.min("turn").alias("source"))
-    quoted = passages.where("level > 0").join(originals, ["conversation", "hash"]).where("source < turn")
-    by_source = quoted.groupBy("conversation", "turn", "level", "source").agg(
+    originals = passages.where("level = 0").groupBy("conversation", "hash").agg(F.min("message").alias("source"))
+    quoted = passages.where("level > 0").join(originals, ["conversation", "hash"]).where("source.turn < message.turn")
+    by_source = quoted.groupBy("conversation", "message", "level", "source").agg(
         F.sum("size").alias("size"), F.count("*").alias("n"), F.collect_set("hash").alias("hashes")
     )
-    first = F.min_by("source", F.struct("level", -F.col("size"), -F.col("source")))
+    first = F.max_by("source", F.struct(-F.col("level"), "size", "source"))
     linked = F.array_distinct(F.flatten(F.collect_list("hashes")))
-    return by_source.groupBy("conversation", "turn").agg(first.alias("parent"), F.sum("n").alias("n_linked"), linked.alias("linked"))
+    return by_source.groupBy("conversation", "message").agg(first.alias("parent"), F.sum("n").alias("n_linked"), linked.alias("linked"))
 
 
 def thread_roots(answers: DataFrame) -> DataFrame:
-    """``(conversation, turn, root, depth)`` for answers ``(conversation, turn, parent)``; openers have no row."""
-    climbing = checkpointed(answers.select("conversation", "turn", F.col("parent").alias("above"), F.lit(1).alias("steps")))
+    """``(conversation, message, root, depth)`` for answers ``(conversation, message, parent)``; openers have no row."""
+    climbing = checkpointed(answers.select("conversation", "message", F.col("parent").alias("above"), F.lit(1).alias("steps")))
     done = None
     while True:
-        higher = climbing.select("conversation", F.col("turn").alias("above"), F.col("above").alias("next"), F.col("steps").alias("more"))
+        higher = climbing.select("conversation", F.col("message").alias("above"), F.col("above").alias("next"), F.col("steps").alias("more"))
         if done is not None:
-            higher = higher.union(done.select("conversation", F.col("turn"), F.col("root"), F.col("depth")))
+            higher = higher.union(done.select("conversation", F.col("message"), F.col("root"), F.col("depth")))
         moved = checkpointed(climbing.join(higher, ["conversation", "above"], "left"))
-        arrived = moved.where("next IS NULL").select("conversation", "turn", F.col("above").alias("root"), F.col("steps").alias("depth"))
+        arrived = moved.where("next IS NULL").select("conversation", "message", F.col("above").alias("root"), F.col("steps").alias("depth"))
         done = arrived if done is None else done.union(arrived)
         climbing = moved.where("next IS NOT NULL").select(
-            "conversation", "turn", F.col("next").alias("above"), (F.col("steps") + F.col("more")).alias("steps")
+            "conversation", "message", F.col("next").alias("above"), (F.col("steps") + F.col("more")).alias("steps")
         )
         if climbing.isEmpty():
             return done
@@ -104,12 +110,12 @@ def link_threads(messages: DataFrame, conversation: str, turn: str, text: str) -
     Ordered by conversation, ``root``, ``depth`` and turn, every answer follows the message it answers.
     """
     answers = checkpointed(answered_messages(messages, conversation, turn, text))
-    links = answers.join(thread_roots(answers), ["conversation", "turn"]).select(
-        F.col("conversation").alias("_c"), F.col("turn").alias("_t"), "parent", "root", "depth", "n_linked", F.col("linked").alias("_linked")
+    links = answers.join(thread_roots(answers), ["conversation", "message"]).select(
+        F.col("conversation").alias("_c"), F.col("message").alias("_m"), F.col("parent.turn").alias("parent"), F.col("root.turn").alias("root"), "depth", "n_linked", F.col("linked").alias("_linked")
     )
     own = [c for c in messages.columns if c not in (text, "parent", "root", "depth", "n_linked", "unlinked")]
     joined = messages.select(*own, text).join(
-        checkpointed(links), (F.col(conversation) == F.col("_c")) & (F.col(turn) == F.col("_t")), "left"
+        checkpointed(links), (F.col(conversation) == F.col("_c")) & (message_key(turn, text) == F.col("_m")), "left"
     )
     return joined.select(
         *own, without_quotes(text).alias(text), "parent", F.coalesce("root", turn).alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),

@@ -326,3 +326,28 @@ def test_marked_lines_that_quote_nothing_are_kept(spark):
         (None, 1): ("", 0, "> alone"),
         (2, 0): (None, 0, None),
     }
+
+
+def test_messages_that_share_a_turn_keep_their_own_links(spark):
+    # Made-up messages; two of them are the second of their conversation, and only one of these quotes.
+    rows = [(1, 0, "Opening"), (1, 1, "> Opening\nReply"), (1, 1, "Aside"), (1, 2, "> Aside\nTo the aside"), (1, 3, "> Reply\nTo the reply")]
+    table = spark.createDataFrame(rows, "c long, t long, body string")
+    got = {r.body: (r.parent, r.root, r.depth) for r in quote_linking.link_threads(table, "c", "t", "body").collect()}
+    assert got == {"Opening": (None, 0, 0), "Reply": (0, 0, 1), "Aside": (None, 1, 0), "To the aside": (1, 1, 1), "To the reply": (1, 0, 2)}
+
+
+def test_vectors_with_very_large_components_are_scored(spark):
+    rng = random.Random(6)
+    rows = [(i, [rng.uniform(-1, 1) * 10 ** rng.choice([0, 0, 0, 7, 12]) for _ in range(3)]) for i in range(80)]
+    rows += [(80, [1e300, 0.0, 0.0]), (81, [float("inf"), 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    got = impact_search.top_inner_products(table, "vec_id", "v", "vec_id % 4 = 0", k=5, block=30, query_block=7).collect()
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows[:80]}
+    expected = set()
+    for q in range(0, 80, 4):
+        scores = {i: sum(a * b for a, b in zip(whole[q], v)) for i, v in whole.items() if i != q}
+        best = sorted((-min(max(s, -(2**63)), 2**63 - 1), i) for i, s in scores.items())[:5]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    beyond = {q for q, _, _, score in expected if abs(score) >= 2**63 - 1}
+    assert {tuple(r) for r in got if r.query_id not in beyond} == {e for e in expected if e[0] not in beyond}
+    assert len(got) == len(expected) and len(beyond) < 20
