@@ -62,7 +62,7 @@ def load_raw_trips(
     landing_dir: str,
     first_year: int = 2015,
     last_year: int = 2024,
-    allow_gaps: bool | None = None,
+    allow_gaps: bool = False,
     fleets=None,
     out_path: str | None = None,
     trip_files: str | None = None,
@@ -80,6 +80,11 @@ def load_raw_trips(
     return read_table(spark, path, RAW_SCHEMA)
 
 
+def load_present_months(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the months that have files, also if others are missing."""
+    return load_raw_trips(spark, landing_dir, allow_gaps=True)
+
+
 def load_emission_factors(spark: SparkSession, landing_dir: str, out_path: str | None = None) -> DataFrame:
     """Store the factor list unchanged as the lookup table and report its row count."""
     lookup = _landing(spark, landing_dir).lookup()

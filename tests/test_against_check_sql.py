@@ -59,7 +59,7 @@ LAYERED = {
 }
 
 PLAIN = {
-    "load_raw_trips": (jobs.load_raw_trips, RAW_TRIPS_SQL),
+    "load_raw_trips": (jobs.load_present_months, RAW_TRIPS_SQL),
     "load_emission_factors": (jobs.load_emission_factors, "SELECT * FROM vehicle_emissions"),
     "check_emission_factors": (jobs.check_emission_factors, enrich.CHECK_EMISSION_FACTORS_SQL),
     "unexpected_source_objects": (jobs.unexpected_source_objects, audit.UNEXPECTED_SOURCE_OBJECTS_SQL),

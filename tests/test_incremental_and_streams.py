@@ -212,7 +212,7 @@ def test_stream_reads_files_of_differing_types_once(spark):
             streams.start_trip_file_ingest(spark, sources, f"{work}/raw", f"{work}/ck", max_files_per_trigger=90)
         )
     loaded = read_table(spark, f"{work}/raw", RAW_SCHEMA)
-    expected = jobs.load_raw_trips(spark, f"{data_root()}/sf0.001")
+    expected = jobs.load_present_months(spark, f"{data_root()}/sf0.001")
     keys = ["cab_type", "source_year", "source_month", "pickup_ts", "trip_distance", "pu_location_id"]
     assert loaded.count() == expected.count()
     assert loaded.select(keys).exceptAll(expected.select(keys)).isEmpty()
