@@ -132,7 +132,7 @@ def near_links(fingerprints: DataFrame, radius: int = MAX_BITS, bucket_limit: in
     ``fingerprints`` has one column, ``fingerprint``, without repeats.
     """
     keys = [F.struct(F.lit(t).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
-            for t, m in enumerate(covering_masks(radius))]
+            for t, m in enumerate(covering_masks(radius))]
     entries = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("b")).select("b.*", "fingerprint")
     shared = entries.groupBy("table", "key").agg(F.count("*").alias("members")).where("members > 1")
     met = checkpointed(entries.join(shared, ["table", "key"]))
@@ -150,7 +150,7 @@ def near_links(fingerprints: DataFrame, radius: int = MAX_BITS, bucket_limit: in
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str, text: str, width: int = SHINGLE_WORDS, radius: int = MAX_BITS,
     bucket_limit: int = BUCKET_LIMIT,
-) -> DataFrame:
+) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per document.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked;

@@ -106,7 +106,7 @@ def _scan_texts(windows: dict[tuple[bytes, ...], set]):
 def find_benchmark_passages(
     docs: DataFrame, text: str, benchmark: DataFrame, item_id: str, item_text: str, into: str = "passages",
     width: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
+) -> DataFrame:
     """``docs`` with a struct column ``into``: ``n_words``, the ``items`` found and the hit ``spans``.
 
     A span gives its first and last word (from 0) and its character offsets

@@ -140,7 +140,7 @@ def integer_vectors(rows: DataFrame, vec_id: str, vector: str, scale: int) -> Da
 def top_inner_products(
     rows: DataFrame, vec_id: str, vector: str, is_query: str, k: int = 5, scale: int = 256,
     block: int = BLOCK, query_block: int = QUERY_BLOCK,
-) -> DataFrame:
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best other vectors for every vector where ``is_query`` holds.
 
     ``is_query`` is an SQL condition on the column ``vec_id``.

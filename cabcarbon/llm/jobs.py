@@ -123,7 +123,7 @@ def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
     return virtual_slots.place_records(records, "virtual_slot", slot_map, rows, order).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
-    )
+    )
 
 
 def slot_map_by_bytes(records: DataFrame) -> tuple[virtual_slots.SlotMap, list[int]]:

@@ -118,7 +118,7 @@ def _sum_frequent(frequent: pa.Table):
 def score_texts(
     docs: DataFrame, text: str, language: str, training: Column, model_file: str | None = None,
     frequent_words: int = FREQUENT_WORDS,
-) -> DataFrame:
+) -> DataFrame:
     """The other columns of ``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     These replace earlier columns of the same names.

@@ -74,7 +74,7 @@ def answered_messages(messages: DataFrame, conversation: str, turn: str, text: s
     passages = lines.select(
         "conversation", "message", quote_level(F.col("line")).alias("level"), passage_hash(_body(F.col("line"))).alias("hash"),
         F.length("line").alias("size"),
-    ).where("hash IS NOT NULL AND conversation IS NOT NULL AND message IS NOT NULL")
+    ).where("hash IS NOT NULL AND conversation IS NOT NULL AND message IS NOT NULL")
     passages = checkpointed(passages)
     originals = passages.where("level = 0").groupBy("conversation", "hash").agg(F.min("message").alias("source"))
     quoted = passages.where("level > 0").join(originals, ["conversation", "hash"]).where("source.turn < message.turn")
@@ -120,4 +120,4 @@ def link_threads(messages: DataFrame, conversation: str, turn: str, text: str) -
     return joined.select(
         *own, without_quotes(text).alias(text), "parent", F.coalesce("root", turn).alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),
         F.coalesce("n_linked", F.lit(0)).cast("long").alias("n_linked"), unlinked_lines(text, F.col("_linked")).alias("unlinked"),
-    )
+    )

@@ -87,7 +87,7 @@ def class_ratios(rows: Rows, labels: np.ndarray, size: int) -> np.ndarray:
 def fit_link(
     category: str, rows: Rows, earlier: np.ndarray, labels: np.ndarray, size: int,
     epochs: int = 60, step: float = 0.03, momentum: float = 0.9, decay: float = 1e-4, batch: int = 200,
-) -> Link:
+) -> Link:
     """Logistic regression over words scaled by their class ratio, by gradient steps with momentum."""
     scale = class_ratios(rows, labels, size)
     inputs = np.hstack([earlier, np.ones((len(labels), 1))])
@@ -159,7 +159,7 @@ def _word_numbers(vocabulary: list[bytes]):
 
 def train_chain(
     docs: DataFrame, doc_id: str, text: str, labels: DataFrame, categories: list[str], max_rows: int = MAX_ROWS,
-) -> tuple[list[bytes], list[Link]]:
+) -> tuple[list[bytes], list[Link]]:
     """Vocabulary and links for ``categories``: columns of 0 and 1 in ``labels``, which shares ``doc_id``."""
     share = min(1.0, max_rows / max(1, labels.count()))
     drawn = F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(share * 1_000_000)
@@ -170,7 +170,7 @@ def train_chain(
             F.xxhash64(F.lit("order"), doc_id).alias("order"), words(text).alias("words"), *categories
         ),
         "labelled-words",
-    )
+    )
     spread = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= LEAST_TEXTS)
     vocabulary = spread.orderBy(F.desc("count"), "word").toArrow().column("word").to_pylist()
     numbered = texts.select("order", _word_numbers(vocabulary)("words").alias("numbers"), *categories)

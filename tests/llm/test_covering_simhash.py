@@ -66,7 +66,7 @@ def test_links_have_the_components_of_all_close_pairs(spark, bucket_limit):
 def test_groups_of_documents(spark):
     base = "the quick brown fox jumps over the lazy dog while seven wizards brew a strong potion of quartz"
     rows = [(7, base, "x"), (3, base.upper(), None), (9, "entirely other words stand here today", "x"), (5, None, "x"),
-            (4, "", "x"), (9, "entirely other words stand here today", "x"), (None, base, "x")]
+            (4, "", "x"), (9, "entirely other words stand here today", "x"), (None, base, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
     got = sorted(cs.near_duplicate_groups(docs, "doc_id", "text").select("doc_id", "component_id").collect(), key=str)
     assert sorted(map(tuple, got), key=str) == sorted([(7, 3), (3, 3), (9, 9), (9, 9), (5, 4), (4, 4), (None, 3)], key=str)

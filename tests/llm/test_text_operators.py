@@ -303,7 +303,7 @@ def test_threads_follow_quotations(spark):
     # Made-up messages.
     rows = [(1, 0, "Shall we meet?\nBring  tea"), (1, 1, "> Shall we meet?\n\nYes."), (1, 2, ">> shall we meet?\n> Yes.\nFine"),
             (1, 3, "> bring tea\nWhich?"), (1, 4, "> never written\nEh?"), (1, 5, None), (None, 1, "> Yes.\nNo"), (2, 0, "Yes."),
-            (1, 1, "> Shall we meet?\n\nYes.")]
+            (1, 1, "> Shall we meet?\n\nYes.")]
     table = spark.createDataFrame(rows, "c long, t long, body string").withColumn("depth", F.lit("clash"))
     got = quote_linking.link_threads(table, "c", "t", "body").collect()
     links = {(r.c, r.t): (r.body, r.parent, r.root, r.depth) for r in got}
@@ -312,7 +312,7 @@ def test_threads_follow_quotations(spark):
         (1, 0): ("Shall we meet?\nBring  tea", None, 0, 0), (1, 1): ("Yes.", 0, 0, 1), (1, 2): ("Fine", 1, 0, 2),
         (1, 3): ("Which?", 0, 0, 1), (1, 4): ("Eh?", None, 4, 0), (1, 5): (None, None, 5, 0), (None, 1): ("No", None, 1, 0),
         (2, 0): ("Yes.", None, 0, 0),
-    }
+    }
 
 
 def test_marked_lines_that_quote_nothing_are_kept(spark):
