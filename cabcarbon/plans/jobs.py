@@ -74,7 +74,7 @@ def load_raw_trips(
     anything is written; see :class:`~cabcarbon.plans.landing.Landing`.
     """
     land = _landing(spark, landing_dir, fleets=fleets, first_year=first_year, last_year=last_year,
-                    trip_files=trip_files, allow_gaps=allow_gaps)
+                    trip_files=trip_files, allow_gaps=allow_gaps)
     path = out_path or new_work_dir(spark, "raw_trips")
     store_raw_trips(land.raw(), path, fleets)
     return read_table(spark, path, RAW_SCHEMA)

@@ -63,7 +63,7 @@ def run_all_stages(
     fs = resolve_fleets(fleets)
     paths = LayerPaths(out_root)
     land = Landing(spark, landing_dir, fleets=fs, first_year=first_year, last_year=last_year,
-                   trip_files=trip_files, factor_list=factor_list, allow_gaps=allow_gaps)
+                   trip_files=trip_files, factor_list=factor_list, allow_gaps=allow_gaps)
 
     def stage(name, fn):
         try:
