@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cabcarbon.fleets import CLEAN_SCHEMA, ENRICHED_SCHEMA, LOOKUP_SCHEMA, MONTH_KEYS, RAW_SCHEMA, TRIP_KEY
 from cabcarbon.fleets import fleets as resolve_fleets
 from cabcarbon.functions.rules import DEFAULT_RULES, SECONDS_RULES, is_valid
-from cabcarbon.operators import analytics, audit, cleaning, enrich, inventory, quantiles, reports, traffic, zone_flows
+from cabcarbon.operators import analytics, audit, cleaning, enrich, inventory, near_records, quantiles, reports, traffic, zone_flows
 from cabcarbon.plans.landing import Landing
 from cabcarbon.plans.route_sketches import add_to_route_sketches, yearly_distinct_routes
 from cabcarbon.plans.tables import CLEAN_PARTITIONS, fleet_count_metrics, read_table, replace_table, with_pickup_month
@@ -315,6 +315,11 @@ def rides_counted_twice(spark: SparkSession, landing_dir: str) -> DataFrame:
     return inventory.rides_counted_twice(land.clean(), land.lookup())
 
 
+def near_identical_rides(spark: SparkSession, landing_dir: str) -> DataFrame:
+    land = _landing(spark, landing_dir)
+    return near_records.near_identical_rides(land.clean(), land.lookup())
+
+
 def co2_left_out_by_cleaning(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = _landing(spark, landing_dir)
     return inventory.co2_left_out_by_cleaning(land.raw(), land.lookup())
