@@ -10,13 +10,14 @@ Features are exact words, all that at least ``LEAST_TEXTS`` labelled texts hold,
 hashes: among millions of rare words, shared hash cells would mark clean texts.
 
 Each word counts by how unevenly the classes use it, which keeps rare words from being
-learned by heart.  The models are fitted on at most about ``max_rows`` labelled rows, drawn by a hash of their
-id, which bounds what reaches the driver; all texts are scored, whole.
+learned by heart.  The models are fitted on at most about ``max_rows`` labelled ids, drawn by
+a hash, which bounds what reaches the driver; all texts are scored, whole.
 
 Defined results: a null text has no words and is scored as such.  Rows with a null
 label do not train that category.  A category without both positive and negative
 rows in every training part has the share of its positive rows as constant
-probability, and is flagged for none.  Labels without an id are not used.
+probability, and is flagged for none.  Labels without an id are not used.  An id labelled several times has each
+category that any of its labels has, and of several texts with one labelled id, one is learned from.
 """
 
 from __future__ import annotations
@@ -161,12 +162,13 @@ def train_chain(
     docs: DataFrame, doc_id: str, text: str, labels: DataFrame, categories: list[str], max_rows: int = MAX_ROWS,
 ) -> tuple[list[bytes], list[Link]]:
     """Vocabulary and links for ``categories``: columns of 0 and 1 in ``labels``, which shares ``doc_id``."""
-    share = min(1.0, max_rows / max(1, labels.count()))
-    drawn = F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(share * 1_000_000)
-    chosen = labels.where(drawn & F.col(doc_id).isNotNull()).select(doc_id, *[F.col(c).cast("double").alias(c) for c in categories])
+    known = labels.where(F.col(doc_id).isNotNull()).groupBy(doc_id).agg(*[F.max(F.col(c).cast("double")).alias(c) for c in categories])
+    share = min(1.0, max_rows / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(share * 1_000_000))
     words = per_text(lambda: distinct_words, "array<binary>", pa.list_(pa.binary()))
+    labelled = docs.select(doc_id, text).join(F.broadcast(chosen), doc_id).groupBy(doc_id, *categories).agg(F.max(text).alias(text))
     texts = stored(
-        docs.select(doc_id, text).join(F.broadcast(chosen), doc_id).select(
+        labelled.select(
             F.xxhash64(F.lit("order"), doc_id).alias("order"), words(text).alias("words"), *categories
         ),
         "labelled-words",
