@@ -33,8 +33,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.components import connected_components
 from cabcarbon.llm.texts import checkpointed, per_text, plain_words
+from cabcarbon.operators.linking import connected_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -162,7 +162,8 @@ def near_duplicate_groups(
     nodes = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     parts = connected_components(near_links(nodes.select("fingerprint"), radius, bucket_limit), "a", "b")
     parts = checkpointed(parts.join(nodes.withColumnRenamed("fingerprint", "node"), "node"))
-    first = parts.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Stored first, so that the join may split a component of very many fingerprints over tasks.
+    first = checkpointed(parts.groupBy("component").agg(F.min("first_id").alias("component_id")))
     joined = parts.join(first, "component").select(F.col("node").alias("fingerprint"), "component_id")
     named = nodes.join(joined, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
