@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.texts import checkpointed
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 1 << 20
+#: Benchmark text per automaton; each running task holds about 75 times as many bytes.
+BLOCK_BYTES = 1 << 22
 
 _SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -43,29 +44,36 @@ def normal_words(text: bytes | None) -> list[bytes]:
     return text.translate(_SEPARATORS).split() if text else []
 
 
-def item_windows(items: list[tuple[str | None, bytes | None]], width: int) -> dict[tuple[bytes, ...], set]:
+def item_windows(items: list[tuple[str | None, bytes | None]], width: int) -> dict[tuple[bytes, ...], tuple]:
     """The ids of the items that hold each window."""
-    windows: dict[tuple[bytes, ...], set] = {}
+    windows: dict[tuple[bytes, ...], tuple] = {}
     for item, text in items:
         words = normal_words(text)
         for start in range(max(1, len(words) - width + 1) if words else 0):
-            windows.setdefault(tuple(words[start : start + width]), set()).add(item)
-    return windows
+            windows.setdefault(tuple(words[start : start + width]), []).append(item)
+    shared = {}  # most windows belong to one item, and all windows of an item share one tuple
+    return {window: shared.setdefault(ids := tuple(dict.fromkeys(found)), ids) for window, found in windows.items()}
 
 
 class WindowAutomaton:
-    """Finds all windows in a list of words; each different word of the windows is one letter."""
+    """Finds all windows in a list of words; each different word of the windows is one letter.
 
-    def __init__(self, windows: dict[tuple[bytes, ...], set]):
+    ``windows`` is emptied meanwhile, as it takes as much memory as the automaton itself.
+    """
+
+    def __init__(self, windows: dict[tuple[bytes, ...], tuple]):
         words = dict.fromkeys(word for window in windows for word in window)
         # code points from 2 on, without the surrogates, which no string may hold
         self.letters = {word: chr(n + 2 if n < 0xD7FE else n + 0x802) for n, word in enumerate(words)}
         self.automaton = ahocorasick.Automaton()
-        for window, items in windows.items():
-            self.automaton.add_word("".join(map(self.letters.get, window)), (len(window), items))
+        shared = {}
+        while windows:
+            window, items = windows.popitem()
+            found = shared.setdefault((len(window), items), (len(window), items))
+            self.automaton.add_word("".join(map(self.letters.get, window)), found)
         self.automaton.make_automaton()
 
-    def scan(self, words: list[bytes]) -> Iterator[tuple[int, int, set]]:
+    def scan(self, words: list[bytes]) -> Iterator[tuple[int, int, tuple]]:
         """``(first word, last word, item ids)`` of every occurrence."""
         if self.letters:
             letter = self.letters.get
@@ -73,7 +81,7 @@ class WindowAutomaton:
                 yield last - length + 1, last, items
 
 
-def _scan_texts(windows: dict[tuple[bytes, ...], set]):
+def _scan_texts(windows: dict[tuple[bytes, ...], tuple]):
     def run(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         automaton = WindowAutomaton(windows)
 
@@ -84,7 +92,7 @@ def _scan_texts(windows: dict[tuple[bytes, ...], set]):
                 hit[span["first"] : span["last"] + 1] = b"\1" * (span["last"] - span["first"] + 1)
             for first, last, found in automaton.scan(words):
                 hit[first : last + 1] = b"\1" * (last - first + 1)
-                items |= found
+                items.update(found)
             items = (items - {None}) | set(before["items"] if before else ())
             if not any(hit):
                 return {"n_words": len(words), "items": [], "spans": []}
