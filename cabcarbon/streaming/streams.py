@@ -44,7 +44,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def triggered(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
@@ -98,7 +98,7 @@ def start_trip_file_ingest(
             append_partitions(union_fleets(frames), raw_table_path, list(MONTH_KEYS), name="raw_trips")
 
     writer = arriving.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(load_months)
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
 def start_clean_stream(
@@ -122,7 +122,7 @@ def start_clean_stream(
         merge_clean_trips(batch.sparkSession, clean_table_path, batch, rules)
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
 def start_enrich_stream(
@@ -149,7 +149,7 @@ def start_enrich_stream(
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
     )
-    return _trigger(writer, available_now, interval).start(enriched_table_path)
+    return triggered(writer, available_now, interval).start(enriched_table_path)
 
 
 def _replace_small_table(path: str):
@@ -176,7 +176,7 @@ def start_monthly_totals_stream(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_replace_small_table(totals_path))
     )
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
 def start_daily_totals_stream(
@@ -202,7 +202,7 @@ def start_daily_totals_stream(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_replace_small_table(daily_path))
     )
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
