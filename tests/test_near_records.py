@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from cabcarbon.fleets import CLEAN_SCHEMA, LOOKUP_SCHEMA
-from cabcarbon.operators.linking import connected_components
+from cabcarbon.operators.linking import BUSY_ROWS, connected_components
 from cabcarbon.operators.near_records import near_identical_rides
 from tests.conftest import LOOKUP_ROWS
 
@@ -25,13 +25,13 @@ def plain_components(pairs):
             return least
 
 
-@pytest.mark.parametrize("busy_share", [1, 5, 1000])
-def test_components_with_busy_nodes(spark, busy_share):
-    rng = random.Random(busy_share)
+@pytest.mark.parametrize("busy_rows", [1, 50, BUSY_ROWS])
+def test_components_with_busy_nodes(spark, busy_rows):
+    rng = random.Random(busy_rows)
     pairs = [(700, n) for n in range(600, 800) if n != 700]  # one node holds most of the links
     pairs += [(rng.randrange(300), rng.randrange(300)) for _ in range(130)]
     pairs += [(n, n + 1) for n in range(400, 440)]
-    found = connected_components(spark.createDataFrame(pairs + pairs[:9], "a long, b long"), "a", "b", busy_share).collect()
+    found = connected_components(spark.createDataFrame(pairs + pairs[:9], "a long, b long"), "a", "b", busy_rows).collect()
     linked = [p for p in pairs if p[0] != p[1]]
     assert len(found) == len({r.node for r in found})
     assert {r.node: r.component for r in found} == plain_components(linked)
