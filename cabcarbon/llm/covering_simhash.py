@@ -15,7 +15,8 @@ copies is one node however large it is.  Within a bucket only a spanning forest
 of links is emitted, never all pairs.  Buckets of more than
 :data:`BUCKET_LIMIT` different fingerprints are not gathered in one task; their
 members are linked through midpoints instead (see :func:`_midpoint_links`),
-which is exact as well and grows in proportion to their number.
+which is exact as well and grows in proportion to their number.  The links of a very large
+group stay spread over tasks.
 
 Defined results: texts without words, null ones included, have fingerprint zero
 and are linked like any other.  Shorter texts than one shingle are hashed as a
@@ -33,8 +34,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.components import connected_components
 from cabcarbon.llm.texts import checkpointed, per_text, plain_words
+from cabcarbon.operators.linking import connected_components, with_least
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -162,8 +163,8 @@ def near_duplicate_groups(
     nodes = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     parts = connected_components(near_links(nodes.select("fingerprint"), radius, bucket_limit), "a", "b")
     parts = checkpointed(parts.join(nodes.withColumnRenamed("fingerprint", "node"), "node"))
-    first = parts.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    joined = parts.join(first, "component").select(F.col("node").alias("fingerprint"), "component_id")
+    joined = with_least(parts, "component", "first_id", "component_id", parts.count())
+    joined = joined.select(F.col("node").alias("fingerprint"), "component_id")
     named = nodes.join(joined, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
