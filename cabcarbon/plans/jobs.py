@@ -3,7 +3,8 @@
 Each job takes ``(spark, landing_dir)`` and returns a DataFrame.  Jobs that
 store a layer write it below the session's checkpoint folder (a fresh folder
 per run) and return the stored table read back, so the result's lineage
-starts at the written files.
+starts at the written files.  Reports share one stored table of clean trips, see
+:mod:`cabcarbon.plans.shared_clean`.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cabcarbon.functions.rules import DEFAULT_RULES, SECONDS_RULES, is_valid
 from cabcarbon.operators import analytics, audit, cleaning, enrich, inventory, near_records, quantiles, reports, traffic, zone_flows
 from cabcarbon.plans.landing import Landing
 from cabcarbon.plans.route_sketches import add_to_route_sketches, yearly_distinct_routes
+from cabcarbon.plans.shared_clean import with_shared_clean_trips
 from cabcarbon.plans.tables import CLEAN_PARTITIONS, fleet_count_metrics, read_table, replace_table, with_pickup_month
 from cabcarbon.session import new_work_dir
 
@@ -29,6 +31,10 @@ def _landing(spark: SparkSession, landing_dir: str, **kw) -> Landing:
     return Landing(spark, landing_dir, **kw)
 
 
+def _reported(spark: SparkSession, landing_dir: str) -> Landing:
+    return with_shared_clean_trips(_landing(spark, landing_dir))
+
+
 # --- loading -------------------------------------------------------------------------------
 
 
@@ -169,7 +175,7 @@ def enrich_trips(spark: SparkSession, landing_dir: str, out_path: str | None = N
 
 
 def _enriched(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _landing(spark, landing_dir).enriched()
+    return _reported(spark, landing_dir).enriched()
 
 
 def _enriched_with_copies(land: Landing) -> DataFrame:
@@ -242,7 +248,7 @@ def approx_co2_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def approx_distinct_routes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return analytics.approx_distinct_routes(_landing(spark, landing_dir).clean())
+    return analytics.approx_distinct_routes(_reported(spark, landing_dir).clean())
 
 
 def monthly_co2_series(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -290,7 +296,7 @@ def duration_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def zone_pair_speed_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return analytics.zone_pair_speed_outliers(_landing(spark, landing_dir).clean())
+    return analytics.zone_pair_speed_outliers(_reported(spark, landing_dir).clean())
 
 
 def co2_per_passenger_mile(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -298,25 +304,25 @@ def co2_per_passenger_mile(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def shared_ride_potential(spark: SparkSession, landing_dir: str) -> DataFrame:
-    land = _landing(spark, landing_dir)
+    land = _reported(spark, landing_dir)
     return traffic.shared_ride_potential(land.clean(), land.lookup())
 
 
 def peak_trips_under_way(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return traffic.peak_trips_under_way(_landing(spark, landing_dir).clean())
+    return traffic.peak_trips_under_way(_reported(spark, landing_dir).clean())
 
 
 def empty_cab_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return traffic.empty_cab_arrivals(_landing(spark, landing_dir).clean())
+    return traffic.empty_cab_arrivals(_reported(spark, landing_dir).clean())
 
 
 def rides_counted_twice(spark: SparkSession, landing_dir: str) -> DataFrame:
-    land = _landing(spark, landing_dir)
+    land = _reported(spark, landing_dir)
     return inventory.rides_counted_twice(land.clean(), land.lookup())
 
 
 def near_identical_rides(spark: SparkSession, landing_dir: str) -> DataFrame:
-    land = _landing(spark, landing_dir)
+    land = _reported(spark, landing_dir)
     return near_records.near_identical_rides(land.clean(), land.lookup())
 
 
@@ -326,7 +332,7 @@ def co2_left_out_by_cleaning(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def fleet_replacement_scenarios(spark: SparkSession, landing_dir: str) -> DataFrame:
-    land = _landing(spark, landing_dir)
+    land = _reported(spark, landing_dir)
     return inventory.fleet_replacement_scenarios(land.clean(), land.lookup())
 
 
@@ -335,12 +341,12 @@ def co2_change_drivers(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def unusual_zone_months(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return inventory.unusual_zone_months(_landing(spark, landing_dir).clean())
+    return inventory.unusual_zone_months(_reported(spark, landing_dir).clean())
 
 
 def full_co2_inventory(spark: SparkSession, landing_dir: str, rides_path: str | None = None) -> DataFrame:
     """Store the table of all rides, and report its CO2 per fleet and year."""
-    land = _landing(spark, landing_dir)
+    land = _reported(spark, landing_dir)
     path = rides_path or new_work_dir(spark, "rides")
     rides = inventory.all_rides(land.raw())
     replace_table(rides, path, partition_by=["cab_type"], name="rides")
@@ -356,7 +362,7 @@ def exact_co2_quantiles(spark: SparkSession, landing_dir: str, shares: tuple[flo
 
 
 def zone_importance(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return zone_flows.zone_importance(_landing(spark, landing_dir).clean())
+    return zone_flows.zone_importance(_reported(spark, landing_dir).clean())
 
 
 def routes_from_stored_sketches(spark: SparkSession, landing_dir: str, sketch_path: str | None = None) -> DataFrame:

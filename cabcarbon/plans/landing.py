@@ -22,10 +22,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabcarbon.fleets import DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR, fleets as resolve_fleets
+from cabcarbon.fleets import CLEAN_SCHEMA, DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR, fleets as resolve_fleets
 from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.enrich import enrich_trips
+from cabcarbon.plans.tables import read_table
 from cabcarbon.sources.lookup import read_emission_factors
 from cabcarbon.sources.store_listing import read_load_log, read_store_listing
 from cabcarbon.sources.trips import check_no_gaps, read_monthly_files, read_trip_records, union_fleets
@@ -38,6 +39,8 @@ class Landing:
     A fleet-month without a file raises ``MissingMonthError`` unless
     ``allow_gaps``.  By default monthly files may not have gaps, but record tables may, since
     they hold nothing about a file without records.
+
+    With ``clean_table`` the clean layer is read from a stored table of that path instead of being built from raw trips.
     """
 
     spark: SparkSession
@@ -49,6 +52,7 @@ class Landing:
     trip_files: str | None = None
     factor_list: str | None = None
     allow_gaps: bool | None = None
+    clean_table: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}.parquet"
@@ -76,6 +80,8 @@ class Landing:
         return read_load_log(self.spark, self.path("load_runs"))
 
     def clean(self) -> DataFrame:
+        if self.clean_table:
+            return read_table(self.spark, self.clean_table, CLEAN_SCHEMA)
         return clean_trips(self.raw(), self.rules)
 
     def enriched(self) -> DataFrame:

@@ -134,3 +134,24 @@ def test_configure_for_scale_sizes_shuffles(spark):
     finally:
         for k, v in keep.items():
             spark.conf.set(k, v)
+
+
+def test_reports_share_stored_clean_trips(spark, tmp_path):
+    """Reports do not remove repeated trips again, and a replaced trip file is noticed."""
+    from cabcarbon.plans import jobs
+
+    for name in ("yellow_trips", "green_trips", "vehicle_emissions"):
+        spark.read.parquet(f"{data_root()}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    series = jobs.monthly_co2_series(spark, str(tmp_path))
+    plan = _plan(series)
+    tree = _final_tree(plan)
+    assert tree.count("Exchange (") - tree.count("BroadcastExchange (") == 1 and "shared_clean_trips" in plan
+    first = jobs.co2_by_pickup_zone(spark, str(tmp_path))
+    assert first.inputFiles() and set(first.inputFiles()) == set(series.inputFiles())
+    lazy = analytics.monthly_co2_series(Landing(spark, str(tmp_path)).enriched())
+    assert {tuple(r)[:4] for r in series.collect()} == {tuple(r)[:4] for r in lazy.collect()}
+
+    trips = series.agg({"trips": "sum"}).first()[0]
+    yellow = spark.read.parquet(f"{data_root()}/sf0.001/yellow_trips.parquet")
+    yellow.where("VendorID = 1").write.mode("overwrite").parquet(f"{tmp_path}/yellow_trips.parquet")
+    assert 0 < jobs.monthly_co2_series(spark, str(tmp_path)).agg({"trips": "sum"}).first()[0] < trips
