@@ -22,7 +22,7 @@ from cabcarbon.llm import (
     toxicity_chain,
     virtual_slots,
 )
-from cabcarbon.llm.texts import checkpointed, id_remainder
+from cabcarbon.llm.texts import checkpointed, id_remainder, stored
 from cabcarbon.session import new_work_dir
 
 N_SHARDS = 8
@@ -97,10 +97,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, into: str = "mixing") -> DataFrame:
     """``docs`` with how often each is taken for tempered shares of source, language and learned topic."""
-    topics = source_mixing.learn_topics(docs, "doc_id", "text")
-    marked = source_mixing.with_topics(docs, "text", topics, into="_topic")
+    counted = source_mixing.count_words(docs.withColumn("_tokens", source_mixing.token_count("text")), "text", into="_counts")
+    counted = stored(counted, "word-counts")  # splitting texts into words costs most, so it is done once
+    topics = source_mixing.learn_topics(counted, "doc_id", "text", counts="_counts")
+    marked = source_mixing.with_topics(counted, "text", topics, into="_topic", counts="_counts")
     attributes = {"source": F.col("source"), "language": F.col("lang"), "topic": F.col("_topic")}
-    return source_mixing.mix(marked, "doc_id", "text", attributes, into=into).drop("_topic")
+    mixed = source_mixing.mix(marked, "doc_id", "text", attributes, into=into, tokens=F.col("_tokens"))
+    return mixed.drop("_topic", "_tokens")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

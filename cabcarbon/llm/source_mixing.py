@@ -8,7 +8,7 @@ mix has ``size`` times the tokens of the corpus.  A document with an expected co
 drawn once more with probability 0.3.  So a rare cell is repeated, and never thins out the others.
 In expectation the tokens of the mix meet every target.
 
-Topics are learned from the texts: documents are clustered by their telling words.
+Topics are learned from all texts: documents are clustered by their telling words.
 
 Only built-in functions run here.  Tokens are summed per cell before any
 shuffle, so a source that holds a third of all rows costs no more than others.
@@ -39,8 +39,6 @@ TEMPER = 0.9
 #: Tokens of the mix over those of the corpus.
 SIZE = 1.0
 TOPICS = 12
-#: About how many documents the topics are learned from, picked by hash over the whole corpus; every document gets a topic.
-TOPIC_DOCUMENTS = 20_000
 #: Words are hashed to this many features.
 TOPIC_FEATURES = 2048
 
@@ -49,28 +47,41 @@ def _words(text: str) -> Column:
     return F.split(F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))), " ")
 
 
-def learn_topics(docs: DataFrame, doc_id: str, text: str, topics: int = TOPICS, documents: int = TOPIC_DOCUMENTS) -> PipelineModel | None:
-    """Clusters of documents by their words, rare words counting more; None for an empty table."""
-    share = documents / max(1, docs.count())
-    picked = docs.where(F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 30)) < int(min(1, share) * (1 << 30)))
-    words = picked.select(_words(text).alias("words"))
-    if words.isEmpty():
+def count_words(docs: DataFrame, text: str, into: str = "word_counts") -> DataFrame:
+    """``docs`` with how often each text has which words, as a sparse vector; a column named ``into`` is replaced."""
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != into]
+    hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=TOPIC_FEATURES)
+    found = hashed.transform(docs.select(F.struct(*kept).alias("row"), _words(text).alias("words")))
+    return found.select("row.*", F.col("counts").alias(into))
+
+
+def learn_topics(docs: DataFrame, doc_id: str, text: str, topics: int = TOPICS, counts: str | None = None) -> PipelineModel | None:
+    """Clusters of documents by their words, rare words counting more; None for an empty table.
+
+    Every row counts, whatever its ``doc_id``.  ``counts`` names a column of :func:`count_words`, if ``docs`` have one.
+    """
+    counted = (docs if counts else count_words(docs, text, "counts")).select(F.col(counts or "counts").alias("counts"))
+    if counted.isEmpty():
         return None
     stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=TOPIC_FEATURES),
         IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=topics, seed=1, maxIter=10),
     ]
-    return Pipeline(stages=stages).fit(words)
+    return Pipeline(stages=stages).fit(counted)
 
 
-def with_topics(docs: DataFrame, text: str, model: PipelineModel | None, into: str = "topic") -> DataFrame:
-    """``docs`` with the number of each document's topic; a column named ``into`` is replaced."""
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != into]
+def with_topics(docs: DataFrame, text: str, model: PipelineModel | None, into: str = "topic", counts: str | None = None) -> DataFrame:
+    """``docs`` with the number of each document's topic; a column named ``into`` is replaced.
+
+    ``counts`` names a column of :func:`count_words`, which is then left out of the result.
+    """
+    kept = [c for c in docs.columns if c not in (into, counts)]
     if model is None:
-        return docs.select(*kept, F.lit(0).alias(into))
-    found = model.transform(docs.select(F.struct(*kept).alias("row"), _words(text).alias("words")))
+        return docs.select(*[F.col(f"`{c}`") for c in kept], F.lit(0).alias(into))
+    counted = docs if counts else count_words(docs, text, "_counts")
+    row = F.struct(*[F.col(f"`{c}`") for c in kept])
+    found = model.transform(counted.select(row.alias("row"), F.col(counts or "_counts").alias("counts")))
     return found.select("row.*", F.col("prediction").alias(into))
 
 
@@ -113,16 +124,17 @@ def rake(cells: DataFrame, attributes: list[str], tolerance: float = 1e-3, passe
 
 def mix(
     docs: DataFrame, doc_id: str, text: str, attributes: dict[str, Column], targets: dict[str, DataFrame] | None = None,
-    temper: float = TEMPER, size: float = SIZE, seed: int = 17, into: str = "mixing",
+    temper: float = TEMPER, size: float = SIZE, seed: int = 17, into: str = "mixing", tokens: Column | None = None,
 ) -> DataFrame:
     """``docs`` with a struct ``into``: the attributes, ``tokens``, the ``expected`` count and the ``copies`` drawn.
 
     ``attributes`` maps names to columns.  ``targets`` may give tables ``(name,
     target)`` for some of them; the others are tempered.  A value missing from a
-    given table has the target zero.
+    given table has the target zero.  ``tokens`` may give the token counts, if they are known.
     """
     names = list(attributes)
-    marked = docs.withColumn(into, F.struct(token_count(text).alias("tokens"), *[c.alias(a) for a, c in attributes.items()]))
+    tokens = token_count(text) if tokens is None else tokens
+    marked = docs.withColumn(into, F.struct(tokens.alias("tokens"), *[c.alias(a) for a, c in attributes.items()]))
     cells = checkpointed(marked.select(f"{into}.*").groupBy(*names).agg(F.sum("tokens").alias("tokens")))
     n_cells = cells.count()
     for a in names:
@@ -132,8 +144,8 @@ def mix(
     cells = checkpointed(cells.fillna(0.0, [f"target_{a}" for a in names]))
     fitted = rake(cells.coalesce(1) if n_cells <= CELLS_IN_ONE_TASK else cells, names)
     ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
-    tokens, weight = fitted.agg(F.sum("tokens"), F.sum("weight")).first()
-    scale = size * (tokens or 0) / (weight or 1.0)
+    present, weight = fitted.agg(F.sum("tokens"), F.sum("weight")).first()
+    scale = size * (present or 0) / (weight or 1.0)
     own, chance = {a: f"_{into}_{a}" for a in names}, f"_{into}_expected"  # apart from the columns of ``docs``
     chances = fitted.select(*[F.col(a).alias(own[a]) for a in names], F.coalesce(ratio * scale, F.lit(1.0)).alias(chance))
     same = reduce(Column.__and__, [F.col(f"{into}.{a}").eqNullSafe(F.col(own[a])) for a in names])

@@ -178,6 +178,17 @@ def test_topics_follow_the_words(spark):
     assert source_mixing.with_topics(docs, "text", source_mixing.learn_topics(docs.limit(0), "id", "text")).count() == 302
 
 
+def test_topics_are_learned_from_every_document(spark):
+    rows = [(i, f"{WORDS[i % 14]} {WORDS[i % 5]}") for i in range(25_000)]
+    docs = spark.createDataFrame(rows, "id long, text string").withColumn("text", F.when(F.col("id") != 7, F.col("text")))
+    idf = source_mixing.learn_topics(docs, "id", "text", topics=2).stages[0]
+    assert idf.numDocs == 25_000
+    counted = source_mixing.count_words(docs, "text", into="counted")
+    again = source_mixing.learn_topics(counted, "id", "text", topics=2, counts="counted")
+    assert again.stages[0].numDocs == 25_000
+    assert source_mixing.with_topics(counted, "text", again, counts="counted").columns == ["id", "text", "topic"]
+
+
 def test_slots_balance_and_move_little(spark, tmp_path):
     rng = random.Random(2)
     sizes = [rng.randint(0, 100) for _ in range(500)]
