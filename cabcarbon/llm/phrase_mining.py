@@ -49,7 +49,7 @@ class _Words:
         coded = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
         self.known = coded.dictionary
         self.ids = coded.indices.to_numpy(zero_copy_only=False)
-        self.piece = np.cumsum(data == 10)[starts]
+        self.piece = np.cumsum(data == 10, dtype=np.int32)[starts]
 
     def following(self, start: np.ndarray) -> list[np.ndarray]:
         """Word numbers at ``start`` and after it, :data:`LONGEST` in all; -1 beyond the end of the piece."""
@@ -83,6 +83,33 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([names, words.known.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "word", "n"])
 
 
+def _packed(language: str, words: _Words, columns: np.ndarray, head: np.ndarray, way: np.ndarray) -> pa.RecordBatch:
+    """One row per way with its distinct suffixes and their counts."""
+    # The words that lead the way are joined by tabs, so that they count as one when sorted.
+    signs = pa.array(["\t", " "], pa.large_string())
+    pieces = words.known.take(pa.array(columns[0]))
+    for i in range(1, LONGEST):
+        word, sign = words.known.take(pa.array(columns[i], mask=columns[i] < 0)), signs.take(pa.array((i >= head) * 1))
+        pieces = pc.binary_join_element_wise(pieces, word, sign, null_handling="skip")
+    pieces = pieces.dictionary_encode()
+    codes_of = pieces.indices.to_numpy()
+    counts, group = np.bincount(codes_of), np.empty(len(pieces.dictionary), np.int64)
+    group[codes_of] = way
+    order = np.argsort(group, kind="stable")
+    ways, first = np.unique(group[order], return_index=True)
+    bounds = pa.array(np.append(first, len(order)), pa.int64())
+    lines = pa.LargeListArray.from_arrays(bounds, pieces.dictionary.take(pa.array(order)))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([language] * len(ways), pa.string()),
+            pa.array(ways),
+            pc.binary_join(lines, pa.scalar("\n", pa.large_string())).cast(pa.string()),
+            pa.LargeListArray.from_arrays(bounds, pa.array(counts[order], pa.int64())).cast(pa.list_(pa.int64())),
+        ],
+        ["lang", "way", "suffixes", "counts"],
+    )
+
+
 def _routed_suffixes(hot: dict[str, set[str]], groups: int):
     """Cuts texts into suffixes, and packs those of a block that go the same way into one row."""
 
@@ -105,30 +132,17 @@ def _routed_suffixes(hot: dict[str, set[str]], groups: int):
                 heads.append(np.full(start.shape[1], length))
             columns, head = np.concatenate(picked, 1), np.concatenate(heads)
 
-            # The words that lead the way are joined by tabs, so that they count as one when sorted.
-            signs = pa.array(["\t", " "], pa.large_string())
-            pieces, route = words.known.take(pa.array(columns[0])), codes[columns[0]]
+            route = codes[columns[0]]
             for i in range(1, LONGEST):
-                word, sign = words.known.take(pa.array(columns[i], mask=columns[i] < 0)), signs.take(pa.array((i >= head) * 1))
-                pieces = pc.binary_join_element_wise(pieces, word, sign, null_handling="skip")
-                route = route + np.where(i < head, codes[columns[i]] * np.uint64(2 * i + 1), np.uint64(0))
-            pieces = pieces.dictionary_encode()
-            codes_of = pieces.indices.to_numpy()
-            counts, group = np.bincount(codes_of), np.empty(len(pieces.dictionary), np.int64)
-            group[codes_of] = route % np.uint64(groups)
-            order = np.argsort(group, kind="stable")
-            ways, first = np.unique(group[order], return_index=True)
-            bounds = pa.array(np.append(first, len(order)), pa.int64())
-            lines = pa.LargeListArray.from_arrays(bounds, pieces.dictionary.take(pa.array(order)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([language] * len(ways), pa.string()),
-                    pa.array(ways),
-                    pc.binary_join(lines, pa.scalar("\n", pa.large_string())).cast(pa.string()),
-                    pa.LargeListArray.from_arrays(bounds, pa.array(counts[order], pa.int64())).cast(pa.list_(pa.int64())),
-                ],
-                ["lang", "way", "suffixes", "counts"],
-            )
+                route += np.where(i < head, codes[columns[i]] * np.uint64(2 * i + 1), np.uint64(0))
+            way = (route % np.uint64(groups)).astype(np.int64)
+            # Equal suffixes go the same way, so some ways at a time are spelled out and counted, which takes far less memory.
+            parts = len(way) // SUFFIXES_PER_GROUP + 1
+            part = way % parts
+            for number in range(parts):
+                chosen = np.flatnonzero(part == number)
+                if len(chosen):
+                    yield _packed(language, words, columns[:, chosen], head[chosen], way[chosen])
 
     return run
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +78,17 @@ def test_parts_of_equal_words_are_the_counts():
         expected[(a, b)] += n
     found = {tuple(c[p] for c in columns[:length]): n for p, length, n in phrase_mining.sorted_parts(columns, counts, 60)}
     assert found == {key: n for key, n in expected.items() if n >= 60 and key[-1] >= 0}
+
+
+def test_suffixes_are_packed_in_small_portions(monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefgh", k=50)) for _ in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 200), pa.array(texts)], ["lang", "text"])
+    monkeypatch.setattr(phrase_mining, "SUFFIXES_PER_GROUP", 1000)
+    packed, found = list(phrase_mining._routed_suffixes({}, 64)(iter([batch]))), Counter()
+    for row in pa.Table.from_batches(packed).to_pylist():
+        found.update(dict(zip(row["suffixes"].split("\n"), row["counts"])))
+    sizes = [sum(map(sum, b.column("counts").to_pylist())) for b in packed]
+    assert sum(sizes) == 10_000 and max(sizes) < 3000
+    words = [text.split() for text in texts]
+    assert found == Counter(" ".join(w[i : i + 4]) for w in words for i in range(50))
