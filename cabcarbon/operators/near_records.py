@@ -24,17 +24,22 @@ def near_identical_rides(clean: DataFrame, lookup: DataFrame, seconds: int = 60,
     Records that agree in two values are sorted by the third.  Linking each to the one before it, if near enough, joins
     the same records as comparing all pairs would.
     """
-    record = F.struct(*ROUTE, *VALUES)
-    versions = clean.where("pu_location_id IS NOT NULL AND do_location_id IS NOT NULL").groupBy(*ROUTE, *VALUES)
-    versions = versions.agg(F.count("*").alias("records")).select("*", F.struct(record.alias("node"), "records").alias("version"))
-    before = []
-    for value in VALUES:
+    known = clean.where("pu_location_id IS NOT NULL AND do_location_id IS NOT NULL").select(*ROUTE, *VALUES)
+    # Grouped by route and pickup, the records serve the count and two of the three orders without another shuffle.
+    versions = known.repartition(*ROUTE, "pickup_ts").groupBy(*ROUTE, *VALUES).agg(F.count("*").alias("records"))
+    others = []
+    for value in ("dropoff_ts", "trip_distance", "pickup_ts"):
         agreeing = Window.partitionBy(*ROUTE, *[v for v in VALUES if v != value]).orderBy(value)
         at, most = (F.col(value), miles) if value == "trip_distance" else (wall_micros(value), seconds * 1_000_000)
         near = at - F.lag(at).over(agreeing) <= most
-        versions = versions.withColumn(f"before_{value}", F.when(near, F.lag("version").over(agreeing)))
-        before.append(f"before_{value}")
-    links = versions.select("version", F.explode(F.array(*before)).alias("other")).where("other IS NOT NULL")
+        before = F.struct(F.lag(value).over(agreeing).alias("value"), F.lag("records").over(agreeing).alias("records"))
+        versions = versions.withColumn(f"before_{value}", F.when(near, before))
+        # The record before agrees in all else, so only what differs is carried along.
+        node = F.struct(*ROUTE, *[F.col(f"before_{v}.value").alias(v) if v == value else F.col(v) for v in VALUES])
+        other = F.struct(node.alias("node"), F.col(f"before_{value}.records").alias("records"))
+        others.append(F.when(F.col(f"before_{value}").isNotNull(), other))
+    version = F.struct(F.struct(*ROUTE, *VALUES).alias("node"), "records").alias("version")
+    links = versions.select(version, F.explode(F.array_compact(F.array(*others))).alias("other"))
     links = links.select(F.col("version.node").alias("a"), F.col("other.node").alias("b"), "version", "other")
 
     rides = connected_components(links, "a", "b")

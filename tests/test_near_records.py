@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from cabcarbon.fleets import CLEAN_SCHEMA, LOOKUP_SCHEMA
+from cabcarbon.operators import near_records
 from cabcarbon.operators.linking import BUSY_ROWS, connected_components
 from cabcarbon.operators.near_records import near_identical_rides
 from tests.conftest import LOOKUP_ROWS
@@ -78,3 +79,18 @@ def test_near_identical_rides_equal_comparing_all_pairs(spark, any_zone, seed, z
 def test_no_records(spark):
     empty, lookup = spark.createDataFrame([], CLEAN_SCHEMA), spark.createDataFrame(LOOKUP_ROWS, LOOKUP_SCHEMA)
     assert near_identical_rides(empty, lookup).count() == 0
+
+
+def test_near_records_are_found_with_two_shuffles(spark, monkeypatch):
+    plans = []
+
+    def linked(links, a, b):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links, a, b)
+
+    monkeypatch.setattr(near_records, "connected_components", linked)
+    trips = [("YELLOW", NOON, NOON + dt.timedelta(minutes=30), 1.0, 2 + i / 20, 10.0, 12.0, 1, 2) for i in range(3)]
+    clean, lookup = spark.createDataFrame(trips, CLEAN_SCHEMA), spark.createDataFrame(LOOKUP_ROWS, LOOKUP_SCHEMA)
+    found = near_identical_rides(clean, lookup).first()
+    assert (found.versions, found.records) == (3, 3)
+    assert plans[0].count("Exchange hashpartitioning") == 2
