@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cabcarbon.llm import source_mixing
 
 WORDS = {
     "en": "the quick answer is that they were there with others and would have gone home before night".split(),
@@ -86,3 +88,13 @@ def test_whole_run(spark, folder):
     result = corpus_pipeline.run(spark, folder).collect()
     ids = {r.doc_id for r in result}
     assert ids and not ids & {5, 100, 101, 102, 103, 104, 105}
+
+
+def test_mixing_learns_topics_from_every_document(spark, monkeypatch):
+    learned, learn = [], source_mixing.learn_topics
+    monkeypatch.setattr(source_mixing, "learn_topics", lambda *args, **named: learned.append(learn(*args, **named)) or learned[-1])
+    texts = F.concat_ws(" ", F.col("id") % 7, F.col("id") % 11, F.lit("word")).alias("text")
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("web").alias("source"), F.lit("en").alias("lang"), texts)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.count() > 0
+    assert [model.stages[0].numDocs for model in learned] == [21_000]
