@@ -55,6 +55,17 @@ def file_month(name: Column) -> Column:
     return F.regexp_extract(name, FILE_NAME_PATTERN, 3).cast("int")
 
 
+def month_of_name(name: Column) -> list[Column]:
+    """``source_year`` and ``source_month`` from the end of a monthly file's name, such as ``2019-07.parquet``.
+
+    Taken from fixed places, because a pattern search in every row costs more than reading the row.
+    """
+    return [
+        F.substring(name, -15, 4).cast("int").alias("source_year"),
+        F.substring(name, -10, 2).cast("int").alias("source_month"),
+    ]
+
+
 def _resolve_columns(df_columns: list[str]) -> dict[str, str]:
     """Map lower-cased column names to their actual spelling (files differ in case)."""
     return {c.lower(): c for c in df_columns}
@@ -103,12 +114,8 @@ def read_trip_records(
     name = F.col(source_column)
     return (
         records.where(year_range_filter(f, first_year, last_year, source_column))
-        .where(name.rlike("^" + f.file_prefix + r"\d{4}-\d{2}\.parquet$"))
-        .select(
-            *canonical_projection(records, f),
-            file_year(name).alias("source_year"),
-            file_month(name).alias("source_month"),
-        )
+        .where(name.rlike("^" + f.file_prefix + r"\d{4}-\d{2}\.parquet\z"))
+        .select(*canonical_projection(records, f), *month_of_name(name))
     )
 
 
@@ -129,9 +136,7 @@ def read_trip_records_for_files(
     name = F.col(source_column)
     wanted = [n for n in file_names if n.startswith(f.file_prefix)]
     return records.where(name.isin(wanted) if wanted else F.lit(False)).select(
-        *canonical_projection(records, f),
-        file_year(name).alias("source_year"),
-        file_month(name).alias("source_month"),
+        *canonical_projection(records, f), *month_of_name(name)
     )
 
 
@@ -229,9 +234,12 @@ def read_monthly_files(
     wanted = months if months is not None else expected_months(first_year, last_year)
     # One path per month, whether it is a file or a folder of many part files.
     whole_month = F.regexp_extract("path", rf"^(.*{f.file_prefix}\d{{4}}-\d{{2}}\.parquet)", 1)
-    listed = defaultdict(list)
-    for r in list_monthly_files(spark, root, f).select("file_name", whole_month.alias("path")).distinct().collect():
+    listed, single_files = defaultdict(list), set()
+    single = (F.col("path") == whole_month).alias("single")
+    for r in list_monthly_files(spark, root, f).select("file_name", whole_month.alias("path"), single).distinct().collect():
         listed[r.file_name].append(r.path)
+        if r.single:
+            single_files.add(r.path)
     names = {monthly_file_name(f, y, m): (f.cab_type, y, m) for y, m in wanted}
     missing = [month for name, month in names.items() if name not in listed]
     if missing and not allow_gaps:
@@ -245,19 +253,15 @@ def read_monthly_files(
     schemas: dict[tuple, T.StructType] = {}
     for group_paths, schema in _alike(spark, paths):
         signature = _physical_signature(schema, f)
-        groups[signature] += group_paths
         schemas[signature] = schema
+        for path in group_paths:
+            groups[signature, path in single_files].append(path)
     parts = []
-    for signature, group_paths in groups.items():
+    for (signature, is_file), group_paths in groups.items():
         scan = spark.read.schema(schemas[signature]).parquet(*group_paths)
-        name = F.col("_metadata.file_path")
-        parts.append(
-            scan.select(
-                *canonical_projection(scan, f),
-                file_year(name).alias("source_year"),
-                file_month(name).alias("source_month"),
-            )
-        )
+        path = F.col("_metadata.file_path")
+        folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+        parts.append(scan.select(*canonical_projection(scan, f), *month_of_name(path if is_file else folder)))
     return union_fleets(parts)
 
 

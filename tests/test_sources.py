@@ -93,6 +93,15 @@ def test_month_written_as_a_folder_is_read(spark, drifted_folder):
     assert [(r.source_year, r.source_month) for r in got.collect()] == [(2024, 6)] * 2
 
 
+def test_trips_get_their_month_without_a_pattern_search_in_each_row(spark, drifted_folder):
+    folder = f"{drifted_folder}/yellow_tripdata_2024-08.parquet"
+    os.makedirs(folder)
+    _write(folder, "part-0.parquet", _yellow(pa.int64(), pa.int32()))
+    got = read_monthly_files(spark, drifted_folder, "yellow", months=[(2024, 1), (2024, 8)])
+    assert sorted((r.source_year, r.source_month) for r in got.collect()) == [(2024, 1), (2024, 8)]
+    assert "regexp" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_month_of_many_part_files_needs_few_jobs(spark, drifted_folder):
     months = f"{drifted_folder}/yellow_tripdata_2024-07.parquet"
     os.makedirs(months)
