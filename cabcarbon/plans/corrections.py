@@ -44,14 +44,28 @@ def _without(trips: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _picked_up_in(months: list) -> Column:
-    """A range of pickup times per month, which skips most of the raw files and row groups."""
+    """A range of pickup times per run of months, which skips most of the raw files and row groups."""
+    numbers = {m["pickup_month"] // 100 * 12 + m["pickup_month"] % 100 - 1 for m in months}
+    following = {n + 1 for n in numbers}
+
+    def start(number: int) -> Column:
+        return F.make_timestamp_ntz(F.lit(number // 12), F.lit(number % 12 + 1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
     ranges = F.lit(False)
-    for number in sorted({m["pickup_month"] for m in months}):
-        first = F.make_timestamp_ntz(F.lit(number // 100), F.lit(number % 100), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-        ranges |= (F.col("pickup_ts") >= first) & (F.col("pickup_ts") < first + F.expr("INTERVAL '1' MONTH"))
+    for first, end in zip(sorted(numbers - following), sorted(following - numbers)):
+        ranges |= (F.col("pickup_ts") >= start(first)) & (F.col("pickup_ts") < start(end))
     return ranges
 
 
+def _compared(stored: DataFrame, gone: DataFrame, new: DataFrame) -> DataFrame:
+    """The trips of both states, with whether each was ``stored`` before and whether it ``remains`` or arrives."""
+    changes = gone.withColumn("remains", F.lit(False)).union(new.withColumn("remains", F.lit(True))).alias("n")
+    stored = stored.withColumn("stored", F.lit(True)).alias("o")
+    either = [F.coalesce(stored[c], changes[c]).alias(c) for c in TRIP_KEY]
+    flags = [F.coalesce("stored", F.lit(False)).alias("stored"), F.coalesce("remains", F.lit(True)).alias("remains")]
+    return stored.join(changes, null_safe_match(stored, changes, TRIP_KEY), "full").select(*either, *flags).where("stored OR remains")
+
+
 def _renew_months(months: list, rows: DataFrame, path: str, name: str) -> None:
     """Replace whole months of a table that is partitioned by fleet and pickup month; some may have no rows left."""
     append_partitions(rows, path, list(CLEAN_PARTITIONS), name=name)
@@ -100,10 +114,11 @@ def reload_corrected_files(
     gone = _without(gone, elsewhere)
 
     stored = read_table(spark, clean_path, CLEAN_TABLE_SCHEMA).where(in_months(months, CLEAN_PARTITIONS)).select(*TRIP_KEY)
-    clean = kept(_without(stored, gone).union(_without(new, stored)), "clean")
+    compared = kept(_compared(stored, gone, new), "compared")
+    clean = compared.where("remains").select(*TRIP_KEY)
     enriched = kept(enrich_trips(clean, lookup, fleets), "enriched")
     old = spark.read.schema(T.StructType([*ENRICHED_SCHEMA.fields, *CLEAN_TABLE_SCHEMA.fields[-1:]])).parquet(enriched_path)
-    report = kept(_restated(old.where(in_months(months, CLEAN_PARTITIONS)), enriched, stored, clean), "report")
+    report = kept(_restated(old.where(in_months(months, CLEAN_PARTITIONS)), enriched, compared), "report")
 
     _renew_months(months, with_pickup_month(clean), clean_path, "clean_trips")
     _renew_months(months, with_pickup_month(enriched), enriched_path, "enriched_trips")
@@ -112,12 +127,11 @@ def reload_corrected_files(
     return report
 
 
-def _restated(old: DataFrame, enriched: DataFrame, stored: DataFrame, clean: DataFrame) -> DataFrame:
+def _restated(old: DataFrame, enriched: DataFrame, compared: DataFrame) -> DataFrame:
     month = ["cab_type", calendar_year().alias("pickup_year"), calendar_month().alias("pickup_month")]
     keys = ["cab_type", "pickup_year", "pickup_month"]
-    removed = _without(stored, clean).groupBy(*month).agg(F.count("*").alias("trips_removed"))
-    added = _without(clean, stored).groupBy(*month).agg(F.count("*").alias("trips_added"))
-    changed = removed.join(added, keys, "full").fillna(0, ["trips_removed", "trips_added"])
+    counts = [F.count_if("stored").alias("trips_removed"), F.count_if("remains").alias("trips_added")]
+    changed = compared.where("stored != remains").groupBy(*month).agg(*counts)
     for frame, name in ((old, "co2_before"), (enriched, "co2_after")):
         changed = changed.join(frame.groupBy(*month).agg(F.sum("trip_co2_kgs").alias(name)), keys, "left")
     return changed

@@ -84,6 +84,14 @@ def test_corrected_files_change_all_layers_like_a_rebuild(spark, lookup, tmp_pat
     assert again.count() == 0 and source.read == ["yellow_tripdata_2024-04.parquet"]
 
 
+def test_months_in_a_row_are_read_as_one_range(spark):
+    times = [dt.datetime(2023, 10, 31, 23), dt.datetime(2023, 11, 1), dt.datetime(2024, 1, 31, 23), dt.datetime(2024, 2, 1), dt.datetime(2024, 6, 5)]
+    months = [{"pickup_month": number} for number in (202406, 202401, 202311, 202312)]
+    trips = spark.createDataFrame([(t,) for t in times], "pickup_ts timestamp_ntz").where(corrections._picked_up_in(months))
+    assert sorted(r.pickup_ts for r in trips.collect()) == [times[1], times[2], times[4]]
+    assert trips._jdf.queryExecution().optimizedPlan().toString().count(">=") == 2
+
+
 def test_hourly_summary_counts_each_trip_once(spark, lookup, tmp_path):
     clean, summary = str(tmp_path / "clean"), str(tmp_path / "summary")
     old = spark.createDataFrame([trip(1, 1.0), trip(1, 2.0), trip(3, 5.0, 2, 2)], RAW_SCHEMA)
