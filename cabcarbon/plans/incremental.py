@@ -183,18 +183,22 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns) -> "F.Column":
 
 
 def new_clean_trips(spark: SparkSession, clean_table_path: str, candidates: DataFrame, batch: DataFrame) -> DataFrame:
-    """The candidates that the stored clean table lacks; ``batch`` holds the trips whose months are looked at."""
+    """The distinct candidates that the stored clean table lacks; ``batch`` holds the trips whose months are looked at.
+
+    Both are grouped by trip, NULL equal to NULL, which needs neither the sorting nor the wide keys of a NULL-safe join.
+    """
     months = with_pickup_month(batch).select(*CLEAN_PARTITIONS).distinct().collect()
     stored = read_table(spark, clean_table_path, CLEAN_TABLE_SCHEMA).where(in_months(months, CLEAN_PARTITIONS))
-    candidates, stored = candidates.alias("n"), stored.alias("o")
-    return candidates.join(stored, null_safe_match(candidates, stored, TRIP_KEY), "left_anti")
+    known = stored.select(*TRIP_KEY, F.lit(True).alias("_stored"))
+    either = known.union(candidates.select(*TRIP_KEY, F.lit(False).alias("_stored")))
+    return either.groupBy(*TRIP_KEY).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
 
 
 def merge_clean_trips(spark: SparkSession, clean_table_path: str, batch_raw: DataFrame,
                       rules: CleaningRules = DEFAULT_RULES) -> dict:
     """Insert the batch's valid trips that the stored clean table lacks; existing rows never change.
 
-    The batch is cleaned (rules and deduplication), then anti-joined with the
+    The batch is cleaned (rules and deduplication), then compared with the
     table on all nine trip columns with NULL equal to NULL.  Merging the same
     batch again inserts nothing.  Only the table's months that the batch has
     trips in are read; a table that does not exist yet is created.

@@ -70,15 +70,18 @@ def append_partitions(
     partition_by: list[str],
     metrics: list[Column] | None = None,
     name: str = "table",
+    clustered: bool = False,
 ) -> dict:
     """Write the partitions present in ``df`` into the table at ``path``.
 
     Uses dynamic partition overwrite: partitions present in ``df`` are
     (re)written and every other partition is left untouched.  Rows are
-    clustered by partition first, so that each gets few files.
+    clustered by partition first, so that each gets few files.  Rows that are ``clustered``
+    already, such as those read from one file per partition, are written without a shuffle.
     """
     obs = Observation(f"{name}_append")
-    out = df.hint("rebalance", *partition_by).observe(obs, *(metrics or [F.count(F.lit(1)).alias("rows")]))
+    rows = df if clustered else df.hint("rebalance", *partition_by)
+    out = rows.observe(obs, *(metrics or [F.count(F.lit(1)).alias("rows")]))
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     result = dict(obs.get)
     log.info("added partitions to %s at %s: %s", name, path, result)

@@ -80,7 +80,8 @@ def start_trip_file_ingest(
     ``sources`` maps a fleet to the folder its files arrive in.  Each batch reads
     the months that got files with the batch reader, so files may differ in their column types,
     and rewrites these months' partitions from all their files.  A batch that is
-    repeated after a failure therefore writes the same rows again.
+    repeated after a failure therefore writes the same rows again.  The rows are not shuffled, as
+    every file holds a single month.
     """
     folders = {resolve_fleet(f): folder for f, folder in sources.items()}
     arriving = reduce(
@@ -95,7 +96,7 @@ def start_trip_file_ingest(
             if of_fleet:
                 frames.append(MonthlyFileSource(batch.sparkSession, folder).read_files(f, of_fleet))
         if frames:
-            append_partitions(union_fleets(frames), raw_table_path, list(MONTH_KEYS), name="raw_trips")
+            append_partitions(union_fleets(frames), raw_table_path, list(MONTH_KEYS), name="raw_trips", clustered=True)
 
     writer = arriving.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(load_months)
     return triggered(writer, available_now, interval).start()

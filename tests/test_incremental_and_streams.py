@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabcarbon.fleets import CLEAN_SCHEMA, RAW_SCHEMA
 from cabcarbon.operators import cleaning
 from cabcarbon.plans import incremental, jobs
-from cabcarbon.plans.tables import read_table
+from cabcarbon.plans.tables import append_partitions, read_table
 from cabcarbon.session import new_work_dir
 from cabcarbon.sources.trips import RecordTableSource
 from cabcarbon.streaming import streams
@@ -226,3 +226,37 @@ def test_merge_reads_only_the_months_of_its_batch(spark, edge_raw):
     plan = new._jdf.queryExecution().executedPlan().toString()
     filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "202403" in filters and "202401" not in filters
+
+
+def test_merge_finds_new_trips_by_grouping_not_by_a_join(spark, edge_raw):
+    path = new_work_dir(spark, "test_grouped_merge") + "/clean"
+    clean = cleaning.clean_trips(edge_raw)
+    jobs.store_clean_trips(clean.where("trip_distance < 3"), path)
+    new = incremental.new_clean_trips(spark, path, clean, edge_raw)
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, new.collect())) == sorted(map(str, clean.where("NOT trip_distance < 3").collect()))
+
+
+def test_months_that_lie_together_are_stored_without_a_shuffle(spark):
+    path = new_work_dir(spark, "test_clustered") + "/table"
+    rows = spark.range(0, 40, 1, 2).selectExpr("id", "CAST(id DIV 20 AS INT) AS month")
+    assert append_partitions(rows, path, ["month"], clustered=True)["rows"] == 40
+    stored = spark.read.parquet(path)
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in rows.collect())
+    assert len(stored.inputFiles()) == 2
+
+
+def test_arriving_months_are_stored_as_they_lie_in_their_files(spark, monkeypatch):
+    work = new_work_dir(spark, "test_arriving")
+    records = spark.read.parquet(_records(spark, work, "yellow", [(2024, 1)]))
+    records.write.parquet(f"{work}/files/yellow_tripdata_2024-01.parquet")
+    stored = []
+
+    def store(df, *args, **options):
+        stored.append(options)
+        return append_partitions(df, *args, **options)
+
+    monkeypatch.setattr(streams, "append_partitions", store)
+    streams.run_to_end(streams.start_trip_file_ingest(spark, {"yellow": f"{work}/files"}, f"{work}/raw", f"{work}/ck"))
+    assert [options["clustered"] for options in stored] == [True]
+    assert read_table(spark, f"{work}/raw", RAW_SCHEMA).count() == 3
