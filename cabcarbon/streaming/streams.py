@@ -34,6 +34,10 @@ from cabcarbon.sources.trips import MonthlyFileSource, monthly_file_of, union_fl
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: State partitions of running totals.  They hold a few thousand rows however many trips there are, and
+#: each partition is opened and stored again by every micro-batch.
+TOTALS_STATE_PARTITIONS = 8
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed to the shared store).
@@ -160,6 +164,25 @@ def _replace_small_table(path: str):
     return write
 
 
+def _start_totals(spark: SparkSession, totals: DataFrame, path: str, checkpoint_path: str, available_now: bool, interval: str):
+    """Keep the table at ``path`` equal to the running ``totals``.
+
+    A query takes its settings from the session when it starts, and a restarted one keeps the partitions of its checkpoint.
+    """
+    use_rocksdb_state(spark)
+    writer = (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(_replace_small_table(path))
+    )
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(usual), TOTALS_STATE_PARTITIONS)))
+    try:
+        return triggered(writer, available_now, interval).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def start_monthly_totals_stream(
     spark: SparkSession,
     enriched_table_path: str,
@@ -169,15 +192,9 @@ def start_monthly_totals_stream(
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Running CO2 totals per fleet and month number; late rows of any age still count."""
-    use_rocksdb_state(spark)
     enriched = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_table_path)
     totals = enriched.groupBy("cab_type", "month_of_year").agg(F.sum("trip_co2_kgs").alias("total_co2"))
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_replace_small_table(totals_path))
-    )
-    return triggered(writer, available_now, interval).start()
+    return _start_totals(spark, totals, totals_path, checkpoint_path, available_now, interval)
 
 
 def start_daily_totals_stream(
@@ -193,17 +210,11 @@ def start_daily_totals_stream(
     No watermark is set, so rows arriving late (even years late) are
     counted; the state holds one row per fleet and day.
     """
-    use_rocksdb_state(spark)
     enriched = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_table_path)
     daily = enriched.groupBy("cab_type", F.to_date("pickup_ts").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"), F.coalesce(F.sum("trip_co2_kgs"), F.lit(0.0)).alias("day_co2")
     )
-    writer = (
-        daily.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_replace_small_table(daily_path))
-    )
-    return triggered(writer, available_now, interval).start()
+    return _start_totals(spark, daily, daily_path, checkpoint_path, available_now, interval)
 
 
 def run_to_end(query: StreamingQuery) -> None:

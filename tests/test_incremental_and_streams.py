@@ -1,11 +1,12 @@
 """Incremental loads, the clean-table merge, the whole run and the streams on small made-up inputs."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from cabcarbon.fleets import CLEAN_SCHEMA, RAW_SCHEMA
+from cabcarbon.fleets import CLEAN_SCHEMA, ENRICHED_SCHEMA, RAW_SCHEMA
 from cabcarbon.operators import cleaning
 from cabcarbon.plans import incremental, jobs
 from cabcarbon.plans.tables import append_partitions, read_table
@@ -260,3 +261,20 @@ def test_arriving_months_are_stored_as_they_lie_in_their_files(spark, monkeypatc
     streams.run_to_end(streams.start_trip_file_ingest(spark, {"yellow": f"{work}/files"}, f"{work}/raw", f"{work}/ck"))
     assert [options["clustered"] for options in stored] == [True]
     assert read_table(spark, f"{work}/raw", RAW_SCHEMA).count() == 3
+
+
+def test_running_totals_keep_their_small_state_in_few_partitions(spark, edge_raw):
+    work = new_work_dir(spark, "test_small_state")
+    enriched = spark.createDataFrame([], ENRICHED_SCHEMA)
+    enriched.write.parquet(f"{work}/enriched")
+    edge_raw.selectExpr("cab_type", "pickup_ts", "1.5D AS trip_co2_kgs").write.mode("append").parquet(f"{work}/enriched")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        streams.run_to_end(streams.start_daily_totals_stream(spark, f"{work}/enriched", f"{work}/daily", f"{work}/ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    partitions = [name for name in os.listdir(f"{work}/ck/state/0".removeprefix("file:")) if name.isdigit()]
+    assert len(partitions) == streams.TOTALS_STATE_PARTITIONS
+    assert spark.read.parquet(f"{work}/daily").agg(F.sum("trips")).first()[0] == edge_raw.count()
